@@ -91,17 +91,17 @@ def next_session_sets(tx: DataFrame, min_sessions: int = 3) -> DataFrame:
     Examples are users with more than ``min_sessions`` sessions. An item is
     in the history (features) when its summed amount over earlier sessions is
     non-zero, and in the last session (labels) when its summed amount there
-    is non-zero. Only pairs with at least one flag are returned.
+    is non-zero. Every item an example user has a row for is returned, so
+    the distinct users of the result are exactly the examples.
     """
     split = last_session_split(tx, min_sessions)
     sums = split.groupBy("user_key", "item_key").agg(
         F.sum(F.when(F.col("side") == HISTORY, F.col("amount"))).alias("_hist"),
         F.sum(F.when(F.col("side") == TRUTH, F.col("amount"))).alias("_last"))
-    flags = sums.select(
+    return sums.select(
         "user_key", "item_key",
         F.coalesce(F.col("_hist") != 0, F.lit(False)).alias("in_history"),
         F.coalesce(F.col("_last") != 0, F.lit(False)).alias("in_last"))
-    return flags.where(F.col("in_history") | F.col("in_last"))
 
 
 def example_users(tx: DataFrame, min_sessions: int = 3) -> DataFrame:

@@ -64,7 +64,7 @@ def _log_odds(p):
     return F.log(p / (F.lit(1.0) - p))
 
 
-def fit(sets: DataFrame, catalog: DataFrame, n_examples: int,
+def fit(sets: DataFrame, catalog: DataFrame, n_examples: int | None = None,
         smoothing: float = 1.0, kind: str = "posterior") -> NaiveBayesModel:
     """Fit all per-item models from next-basket sets.
 
@@ -72,10 +72,13 @@ def fit(sets: DataFrame, catalog: DataFrame, n_examples: int,
     users (see ``features.next_session_sets``); ``catalog``: the item
     dictionary ``(item_key, item_id)`` with dense ids, which may hold items no
     example user bought; ``n_examples``: the number of example users N,
-    including users with no flagged item.
+    including users with no flagged item (default: the distinct users of
+    ``sets``, which holds every example user).
     """
     if kind not in ("posterior", "ratio"):
         raise ValueError("kind is 'posterior' or 'ratio'")
+    if n_examples is None:
+        n_examples = sets.select("user_key").distinct().count()
     n_items = checked_size(catalog, MAX_CATALOG, "Naive Bayes catalog")
     a = F.lit(float(smoothing))
     big_n = F.lit(float(n_examples))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nextbasket.operators import encoding
 from nextbasket.sources import catalog as catalog_io
 from nextbasket.sources import receipts
+from nextbasket.sources.storage import write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,6 +42,17 @@ def purchases(spark: SparkSession, data_dir: str, item: str = "group_id") -> Dat
     return receipts.to_transactions(clean(spark, data_dir), item=item)
 
 
+def staged_purchases(spark: SparkSession, data_dir: str, out_dir: str,
+                     item: str = "group_id") -> DataFrame:
+    """Write the clean purchase table once and read transactions back from it.
+
+    Jobs with several steps read the stored table instead of re-deriving the
+    valid distinct lines from the raw feed for every step.
+    """
+    stored = write_table(clean(spark, data_dir), f"{out_dir}/purchases")
+    return receipts.to_transactions(stored, item=item)
+
+
 def catalog(tx: DataFrame) -> DataFrame:
     """The item dictionary of the transactions, materialized for reuse."""
     from nextbasket.sources.storage import materialize

@@ -17,9 +17,8 @@ MIN_SESSIONS_VALIDATE = 2
 
 def fit_model(tx: DataFrame, catalog: DataFrame, kind: str = "posterior") -> naive_bayes.NaiveBayesModel:
     """Fit on users with more than three sessions; catalog kept whole."""
-    sets = features.next_session_sets(tx, MIN_SESSIONS_FIT)
-    n_examples = features.example_users(tx, MIN_SESSIONS_FIT).count()
-    return naive_bayes.fit(sets, catalog, n_examples, kind=kind).materialize()
+    sets = materialize(features.next_session_sets(tx, MIN_SESSIONS_FIT))
+    return naive_bayes.fit(sets, catalog, kind=kind).materialize()
 
 
 def score_users(model: naive_bayes.NaiveBayesModel, tx: DataFrame,
@@ -229,10 +228,10 @@ def nb_recommend_top5(spark: SparkSession, data_dir: str, out_dir: str | None =
     whole history; export the top k as CSV with header user,item,score,rank.
     """
     out_dir = out_dir or run_folder(spark, "nb_recommend_top5")
-    tx_raw = common.purchases(spark, data_dir)
+    tx_raw = common.staged_purchases(spark, data_dir, out_dir)
     users = write_table(encoding.user_dictionary(tx_raw), f"{out_dir}/user_dictionary")
     items = write_table(encoding.item_dictionary(tx_raw), f"{out_dir}/item_dictionary")
-    encoded = encoding.encode(tx_raw, users, items)
+    encoded = write_table(encoding.encode(tx_raw, users, items), f"{out_dir}/encoded")
     tx = encoded.withColumnRenamed("user_id", "user_key").withColumnRenamed("item_id", "item_key")
     catalog = items.select(F.col("item_id").alias("item_key"), "item_id")
     train, test = train_test_by_key(tx, users, split, seed)
