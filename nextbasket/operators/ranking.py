@@ -50,3 +50,9 @@ def exclude_items(scored: DataFrame, items: DataFrame) -> DataFrame:
 def keep_users(scored_or_users: DataFrame, chosen: DataFrame) -> DataFrame:
     """Restrict to chosen users before any scoring work (a semi-join)."""
     return scored_or_users.join(chosen.select("user_key").distinct(), "user_key", "left_semi")
+
+
+def unpivot_scores(wide: DataFrame, ids: list[str], columns: list[str], name_col: str,
+                   value_col: str) -> DataFrame:
+    """Turn one score column per item into long ``(ids..., name_col, value_col)`` rows."""
+    return wide.unpivot(ids, columns, name_col, value_col)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nextbasket.operators import encoding
 from nextbasket.sources import catalog as catalog_io
 from nextbasket.sources import receipts
-from nextbasket.sources.storage import write_table
+from nextbasket.sources.storage import materialize, write_table
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,7 +55,6 @@ def staged_purchases(spark: SparkSession, data_dir: str, out_dir: str,
 
 def catalog(tx: DataFrame) -> DataFrame:
     """The item dictionary of the transactions, materialized for reuse."""
-    from nextbasket.sources.storage import materialize
     return materialize(encoding.item_dictionary(tx))
 
 

@@ -1,39 +1,7 @@
 -- Naive Bayes scores of every customer for every group, ranked per customer.
-WITH p AS (__PURCHASES__),
-sess AS (SELECT customer_key, count(DISTINCT ts) AS n_sessions, max(ts) AS last_ts
-         FROM p GROUP BY customer_key),
-ex AS (SELECT p.customer_key, group_id,
-              sum(CASE WHEN ts < last_ts THEN amount END) AS hist,
-              sum(CASE WHEN ts = last_ts THEN amount END) AS last
-       FROM p JOIN sess USING (customer_key) WHERE n_sessions > 3
-       GROUP BY p.customer_key, group_id),
-h AS (SELECT customer_key, group_id FROM ex WHERE hist <> 0),
-l AS (SELECT customer_key, group_id FROM ex WHERE last <> 0),
-big_n AS (SELECT count(*)::DOUBLE AS n FROM sess WHERE n_sessions > 3),
-cat AS (SELECT DISTINCT group_id FROM p),
-ni AS (SELECT c.group_id, count(l.customer_key)::DOUBLE AS n_i FROM cat c LEFT JOIN l USING (group_id) GROUP BY c.group_id),
-mj AS (SELECT c.group_id, count(h.customer_key)::DOUBLE AS m_j FROM cat c LEFT JOIN h USING (group_id) GROUP BY c.group_id),
-cij AS (SELECT l.group_id AS i, h.group_id AS j, count(*)::DOUBLE AS c
-        FROM l JOIN h USING (customer_key) GROUP BY 1, 2),
-grid AS (SELECT ni.group_id AS i, mj.group_id AS j, n_i, m_j, COALESCE(cij.c, 0) AS c, big_n.n AS n
-         FROM ni CROSS JOIN mj CROSS JOIN big_n LEFT JOIN cij ON cij.i = ni.group_id AND cij.j = mj.group_id),
-w AS (SELECT i, j, n_i, n,
-             ln(((c + 1) / (n_i + 2)) / (1 - (c + 1) / (n_i + 2)))
-               - ln(((m_j - c + 1) / (n - n_i + 2)) / (1 - (m_j - c + 1) / (n - n_i + 2))) AS weight,
-             ln((1 - (c + 1) / (n_i + 2)) / (1 - (m_j - c + 1) / (n - n_i + 2))) AS neg
-      FROM grid),
-bias AS (SELECT i, max(n_i) AS n_i, max(n) AS n,
-                CASE WHEN max(n_i) > 0 AND max(n_i) < max(n)
-                     THEN ln(max(n_i) / (max(n) - max(n_i))) + sum(neg) END AS bias
-         FROM w GROUP BY i),
+WITH p AS (__PURCHASES__), train AS (SELECT * FROM p), __NB_WEIGHTS__,
 f AS (SELECT DISTINCT customer_key, group_id AS j FROM p WHERE amount <> 0),
-users AS (SELECT DISTINCT customer_key FROM p),
-zsum AS (SELECT f.customer_key, w.i, sum(w.weight) AS s FROM f JOIN w USING (j) GROUP BY 1, 2),
-z AS (SELECT u.customer_key, b.i AS group_id, b.n_i, b.n, b.bias + COALESCE(zs.s, 0) AS z
-      FROM users u CROSS JOIN bias b LEFT JOIN zsum zs ON zs.customer_key = u.customer_key AND zs.i = b.i)
-SELECT customer_key, group_id,
-       CASE WHEN n_i = 0 THEN 0.0 WHEN n_i = n THEN 1.0 ELSE round(1 / (1 + exp(-z)), 6) END AS score,
-       row_number() OVER (PARTITION BY customer_key ORDER BY
-           CASE WHEN n_i = n THEN 'Infinity'::DOUBLE WHEN n_i = 0 THEN '-Infinity'::DOUBLE ELSE round(z, 9) END DESC,
-           group_id) AS rank
+users AS (SELECT DISTINCT customer_key FROM p), __NB_SCORES__
+SELECT customer_key, group_id, round(prob, 6) AS score,
+       (row_number() OVER (PARTITION BY customer_key ORDER BY sort_key DESC, group_id))::INTEGER AS rank
 FROM z

@@ -39,7 +39,10 @@ CLEAN_COLUMNS = ["line_id", "receipt_id", "store_id", "customer_key", "sku_id",
 # Quarantine reasons, checked in this order; the first that applies is kept.
 QUARANTINE_REASONS = ["null_key", "null_sku", "null_ts", "unknown_sku", "no_group"]
 
-ZERO_AMOUNT = F.lit(0).cast(T.DecimalType(12, 2))
+
+def zero_amount() -> Column:
+    """0.00 as the amount type, the value of a missing amount."""
+    return F.lit(0).cast(T.DecimalType(12, 2))
 
 
 def read_receipt_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -89,7 +92,7 @@ def clean_lines(lines: DataFrame, products: DataFrame,
     skus = products.where(F.col("group_id").isNotNull()).select("sku_id", "group_id")
     joined = distinct_lines(valid).join(sized_broadcast(skus), "sku_id", "inner")
     return joined.select(*[
-        F.coalesce(F.col("amount"), ZERO_AMOUNT).alias("amount") if c == "amount" else F.col(c)
+        F.coalesce(F.col("amount"), zero_amount()).alias("amount") if c == "amount" else F.col(c)
         for c in CLEAN_COLUMNS])
 
 
