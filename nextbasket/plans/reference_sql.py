@@ -8,7 +8,8 @@ Shared steps are kept once as fragments and spliced in by placeholder:
 - ``__PURCHASES__``: the clean purchase lines (``purchases.sql``);
 - ``__NB_WEIGHTS__`` / ``__NB_SCORES__``: Naive Bayes fit and scores;
 - ``__POPULARITY_HOLDOUT__``: the popularity baseline's truth and predictions;
-- ``__METRICS__``: top-k evaluation for k = 1..10.
+- ``__METRICS__``: top-k evaluation for k = 1..10;
+- ``__CONTENT_WEIGHTS__`` / ``__BASKETS__``: spend TF-IDF weights and basket vectors.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ FRAGMENTS = {
     "__NB_SCORES__": "nb_scores",
     "__POPULARITY_HOLDOUT__": "popularity_holdout",
     "__METRICS__": "metrics_by_k_fragment",
+    "__CONTENT_WEIGHTS__": "content_weights",
+    "__BASKETS__": "basket_vectors_fragment",
     "__PURCHASES__": "purchases",
 }
 
@@ -39,6 +42,8 @@ QUERIES = [
     "item_universe", "match_predictions", "user_metrics", "usage_metrics", "metrics_by_k",
     "nb_fit", "nb_score", "nb_ratio_score", "nb_recommend_unseen", "exclude_items",
     "recommend_for_user", "recommend_for_item", "catalog_coverage", "nb_validate_holdout",
+    "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
+    "item_one_hot", "content_one_hot_recommend",
 ]
 
 

@@ -81,12 +81,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str
                key=lambda r: repr(r if key is None else tuple(r[cols.index(k)] for k in key)))
     for ra, re_ in zip(a, e):
         for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (c, ra, re_)
-                elif math.isinf(x) or math.isinf(y):
-                    assert x == y, (c, ra, re_)
-                else:
-                    assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (c, ra, re_)
-            else:
-                assert x == y, (c, ra, re_)
+            assert values_close(x, y, rel, abs_tol), (c, ra, re_)
+
+
+def values_close(x, y, rel: float, abs_tol: float) -> bool:
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        return (isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y)
+                and all(values_close(a, b, rel, abs_tol) for a, b in zip(x, y)))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        if math.isinf(x) or math.isinf(y):
+            return x == y
+        return math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol)
+    return x == y

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from nextbasket.plans import evaluation, naive_bayes, preparation, reference_sql
+from nextbasket.plans import content, evaluation, naive_bayes, preparation, reference_sql
 from tests.conftest import assert_same_rows
 
 JOBS = {
@@ -42,6 +42,13 @@ JOBS = {
     "recommend_for_item": (naive_bayes.recommend_for_item, ["group_id", "rank"]),
     "catalog_coverage": (naive_bayes.catalog_coverage, ["k"]),
     "nb_validate_holdout": (naive_bayes.nb_validate_holdout, ["k"]),
+    "spend_tfidf": (content.spend_tfidf, ["customer_key", "group_id"]),
+    "normalize_weights": (content.normalize_weights, ["customer_key", "group_id"]),
+    "basket_vectors": (content.basket_vectors, ["customer_key"]),
+    "content_recommend": (content.content_recommend, ["customer_key", "rank"]),
+    "similar_items": (content.similar_items, ["group_id", "rank"]),
+    "item_one_hot": (content.item_one_hot, ["group_id"]),
+    "content_one_hot_recommend": (content.content_one_hot_recommend, ["customer_key", "rank"]),
 }
 
 
