@@ -9,7 +9,8 @@ Shared steps are kept once as fragments and spliced in by placeholder:
 - ``__NB_WEIGHTS__`` / ``__NB_SCORES__``: Naive Bayes fit and scores;
 - ``__POPULARITY_HOLDOUT__``: the popularity baseline's truth and predictions;
 - ``__METRICS__``: top-k evaluation for k = 1..10;
-- ``__CONTENT_WEIGHTS__`` / ``__BASKETS__``: spend TF-IDF weights and basket vectors.
+- ``__CONTENT_WEIGHTS__`` / ``__BASKETS__``: spend TF-IDF weights and basket vectors;
+- ``__MEAN_FACTOR_SCORES__``: dot products with mean-of-vectors customer factors.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ FRAGMENTS = {
     "__METRICS__": "metrics_by_k_fragment",
     "__CONTENT_WEIGHTS__": "content_weights",
     "__BASKETS__": "basket_vectors_fragment",
+    "__MEAN_FACTOR_SCORES__": "mean_factor_scores",
     "__PURCHASES__": "purchases",
 }
 
@@ -43,7 +45,7 @@ QUERIES = [
     "nb_fit", "nb_score", "nb_ratio_score", "nb_recommend_unseen", "exclude_items",
     "recommend_for_user", "recommend_for_item", "catalog_coverage", "nb_validate_holdout",
     "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
-    "item_one_hot", "content_one_hot_recommend",
+    "item_one_hot", "content_one_hot_recommend", "als_score_all", "als_top_n",
 ]
 
 

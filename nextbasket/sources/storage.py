@@ -41,9 +41,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared folder."""
+    """Cut the lineage with a reliable checkpoint in the shared folder.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the count and again for the files.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from nextbasket.plans import content, evaluation, naive_bayes, preparation, reference_sql
+from nextbasket.plans import content, evaluation, factorization, naive_bayes, preparation, reference_sql
 from tests.conftest import assert_same_rows
 
 JOBS = {
@@ -49,6 +49,8 @@ JOBS = {
     "similar_items": (content.similar_items, ["group_id", "rank"]),
     "item_one_hot": (content.item_one_hot, ["group_id"]),
     "content_one_hot_recommend": (content.content_one_hot_recommend, ["customer_key", "rank"]),
+    "als_score_all": (factorization.als_score_all, ["customer_key", "group_id"]),
+    "als_top_n": (factorization.als_top_n, ["customer_key", "rank"]),
 }
 
 
