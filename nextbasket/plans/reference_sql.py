@@ -10,7 +10,8 @@ Shared steps are kept once as fragments and spliced in by placeholder:
 - ``__POPULARITY_HOLDOUT__``: the popularity baseline's truth and predictions;
 - ``__METRICS__``: top-k evaluation for k = 1..10;
 - ``__CONTENT_WEIGHTS__`` / ``__BASKETS__``: spend TF-IDF weights and basket vectors;
-- ``__MEAN_FACTOR_SCORES__``: dot products with mean-of-vectors customer factors.
+- ``__MEAN_FACTOR_SCORES__``: dot products with mean-of-vectors customer factors;
+- ``__VISIT_EXAMPLES__``: the visit-prediction grids, segments and labels.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ FRAGMENTS = {
     "__CONTENT_WEIGHTS__": "content_weights",
     "__BASKETS__": "basket_vectors_fragment",
     "__MEAN_FACTOR_SCORES__": "mean_factor_scores",
+    "__VISIT_EXAMPLES__": "visit_examples_fragment",
     "__PURCHASES__": "purchases",
 }
 
@@ -46,6 +48,7 @@ QUERIES = [
     "recommend_for_user", "recommend_for_item", "catalog_coverage", "nb_validate_holdout",
     "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
     "item_one_hot", "content_one_hot_recommend", "als_score_all", "als_top_n",
+    "activity_grid", "visit_examples", "binary_metrics",
 ]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from nextbasket.plans import content, evaluation, factorization, naive_bayes, preparation, reference_sql
+from nextbasket.plans import (content, evaluation, factorization, naive_bayes, preparation,
+                             reference_sql, visits)
 from tests.conftest import assert_same_rows
 
 JOBS = {
@@ -51,6 +52,9 @@ JOBS = {
     "content_one_hot_recommend": (content.content_one_hot_recommend, ["customer_key", "rank"]),
     "als_score_all": (factorization.als_score_all, ["customer_key", "group_id"]),
     "als_top_n": (factorization.als_top_n, ["customer_key", "rank"]),
+    "activity_grid": (visits.activity_grid, ["customer_key"]),
+    "visit_examples": (visits.visit_examples, ["customer_key"]),
+    "binary_metrics": (visits.binary_metrics, ["segment"]),
 }
 
 
