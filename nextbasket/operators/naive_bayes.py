@@ -176,3 +176,19 @@ def score(model: NaiveBayesModel, users: DataFrame, features: DataFrame) -> Data
 def report_score(col: str = "score") -> F.Column:
     """Probability rounded for reports."""
     return F.round(F.col(col), SCORE_DECIMALS)
+
+
+def save(model: NaiveBayesModel, path: str) -> None:
+    """Store the model as Parquet tables ``targets`` and ``weights`` plus its kind."""
+    model.targets.write.mode("overwrite").parquet(f"{path}/targets")
+    model.weights.write.mode("overwrite").parquet(f"{path}/weights")
+    spark = model.targets.sparkSession
+    spark.createDataFrame([(model.kind,)], "kind string").write.mode("overwrite").parquet(f"{path}/kind")
+
+
+def load(spark, path: str) -> NaiveBayesModel:
+    """Reload a stored model; every catalog item keeps its target row, so an
+    item with no positive label still scores 0."""
+    kind = spark.read.parquet(f"{path}/kind").first()["kind"]
+    return NaiveBayesModel(spark.read.parquet(f"{path}/targets"),
+                           spark.read.parquet(f"{path}/weights"), kind)

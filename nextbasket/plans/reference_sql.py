@@ -33,9 +33,7 @@ FRAGMENTS = {
 }
 
 # Query name -> SQL file, for queries whose file name differs from the query.
-QUERY_FILES = {
-    "nb_recommend_top5_all_train": "nb_top5",
-}
+QUERY_FILES: dict[str, str] = {}
 
 QUERIES = [
     "ingest_receipt_lines", "build_user_dictionary", "build_item_dictionary",
@@ -48,7 +46,7 @@ QUERIES = [
     "recommend_for_user", "recommend_for_item", "catalog_coverage", "nb_validate_holdout",
     "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
     "item_one_hot", "content_one_hot_recommend", "als_score_all", "als_top_n",
-    "activity_grid", "visit_examples", "binary_metrics",
+    "activity_grid", "visit_examples", "binary_metrics", "nb_model_roundtrip", "scan_partition",
 ]
 
 

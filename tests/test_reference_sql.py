@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from nextbasket.plans import (content, evaluation, factorization, naive_bayes, preparation,
+from nextbasket.plans import (content, evaluation, factorization, files, naive_bayes, preparation,
                              reference_sql, visits)
 from tests.conftest import assert_same_rows
 
@@ -55,6 +55,8 @@ JOBS = {
     "activity_grid": (visits.activity_grid, ["customer_key"]),
     "visit_examples": (visits.visit_examples, ["customer_key"]),
     "binary_metrics": (visits.binary_metrics, ["segment"]),
+    "nb_model_roundtrip": (files.nb_model_roundtrip, ["customer_key", "rank"]),
+    "scan_partition": (files.scan_partition, ["line_id"]),
 }
 
 
