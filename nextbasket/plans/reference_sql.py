@@ -58,7 +58,11 @@ def _body(name: str) -> str:
 
 def render(name: str) -> str:
     """The full statement of ``name`` with every fragment spliced in."""
-    sql = _body(QUERY_FILES.get(name, name))
+    return render_text(_body(QUERY_FILES.get(name, name)))
+
+
+def render_text(sql: str) -> str:
+    """Splice every fragment into a statement's text."""
     changed = True
     while changed:
         changed = False
