@@ -11,7 +11,7 @@ from nextbasket.sources import csv_files, receipts
 from nextbasket.sources.storage import materialize, run_folder, write_table
 
 
-def _turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def turnover_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net amount per group over all valid lines, with or without a card."""
     lines = receipts.clean_lines(common.read_lines(spark, data_dir),
                                  common.read_products(spark, data_dir), require_customer=False)
@@ -21,13 +21,13 @@ def _turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 def weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized spend TF-IDF weights ``(user_key, item_key, weight)``."""
     tx = common.purchases(spark, data_dir)
-    return content.normalize_weights(content.spend_tfidf(tx, _turnover(spark, data_dir)))
+    return content.normalize_weights(content.spend_tfidf(tx, turnover_of(spark, data_dir)))
 
 
 def spend_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's groups weighted by spend share times log inverse turnover share."""
     tx = common.purchases(spark, data_dir)
-    out = content.spend_tfidf(tx, _turnover(spark, data_dir))
+    out = content.spend_tfidf(tx, turnover_of(spark, data_dir))
     return common.as_customer_group(out).select("customer_key", "group_id", "spend", "tfidf")
 
 
@@ -89,7 +89,7 @@ def content_one_hot_recommend(spark: SparkSession, data_dir: str, k: int = 5) ->
     """The content recommender with one-hot group vectors."""
     tx = common.purchases(spark, data_dir)
     catalog = common.catalog(tx)
-    w = content.normalize_weights(content.spend_tfidf(tx, _turnover(spark, data_dir)))
+    w = content.normalize_weights(content.spend_tfidf(tx, turnover_of(spark, data_dir)))
     return _recommend_out(content.recommend_one_hot(w, catalog, k))
 
 
@@ -120,7 +120,7 @@ def content_recommend_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_folder(spark, "content_recommend_job")
     tx = common.staged_purchases(spark, data_dir, out_dir)
     vectors = write_table(learned_vectors(tx), f"{out_dir}/group_vectors")
-    w = content.normalize_weights(content.spend_tfidf(tx, _turnover(spark, data_dir)))
+    w = content.normalize_weights(content.spend_tfidf(tx, turnover_of(spark, data_dir)))
     baskets = write_table(content.basket_vectors(w, vectors), f"{out_dir}/basket_vectors")
     top = write_table(content.recommend_by_cosine(baskets, vectors, k), f"{out_dir}/top")
     csv_files.write_recommendations(top.select("user_key", "item_key", "cosine", "rank"),
