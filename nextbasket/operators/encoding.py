@@ -9,7 +9,7 @@ before it (the same idea as ``zipWithIndex``, kept on DataFrames).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbasket.operators.bounded import sized_broadcast
@@ -18,16 +18,26 @@ from nextbasket.sources.storage import materialize
 MAX_INT_ID = 2**31 - 1
 
 
+# Up to this many keys are numbered in a single task; larger tables in parallel.
+SMALL_DICTIONARY = 100_000
+
+
 def dense_index(df: DataFrame, order_cols: list[str], id_col: str,
                 num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 0..n-1 following ``order_cols``, which must be a total order.
 
-    Work is spread over ``num_partitions`` range partitions (default: the
+    A table of at most ``SMALL_DICTIONARY`` rows (a product catalog) is
+    numbered by one ordered window in a single task. Larger tables are spread
+    over ``num_partitions`` range partitions (default: the
     session's shuffle partitions); only one row per partition reaches the
     driver, to compute the offsets. The numbered table is checkpointed so a
     lost executor cannot renumber it.
     """
     spark = df.sparkSession
+    df = materialize(df)
+    if df.limit(SMALL_DICTIONARY + 1).count() <= SMALL_DICTIONARY:
+        w = Window.orderBy(*order_cols)
+        return materialize(df.select(*df.columns, (F.row_number().over(w) - 1).cast("int").alias(id_col)))
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
     tagged = materialize(ordered.select(

@@ -31,6 +31,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,9 @@ from nextbasket.operators.bounded import checked_size, sized_broadcast
 from nextbasket.sources.storage import materialize
 
 MAX_CATALOG = 20_000
+# Weight grids up to this many doubles (about 32 MB) are scored as broadcast
+# per-feature weight arrays; larger ones as a shuffle join of (feature, target) rows.
+MAX_DENSE_WEIGHTS = 4_000_000
 BIAS_FEATURE = -1
 ALWAYS, NEVER, NORMAL = 1, -1, 0
 
@@ -135,6 +140,22 @@ def fit_output(model: NaiveBayesModel) -> DataFrame:
     return model.weights.join(bias, "target_id")
 
 
+def _dense_sums(feats: DataFrame, table: DataFrame) -> DataFrame:
+    """Per user, the sum over their features of each feature's weight column.
+
+    Each feature's weights for all targets (in target id order) form one
+    array; the broadcast array table meets the user's features and
+    ``Summarizer`` adds the arrays per user on the JVM with map-side
+    combine, instead of one joined row per (user, feature, target).
+    """
+    cols = table.groupBy("feature_id").agg(
+        F.array_sort(F.collect_list(F.struct("target_id", "weight"))).alias("_c"))
+    cols = cols.select("feature_id", F.transform("_c", lambda s: s["weight"]).alias("_col"))
+    summed = feats.join(F.broadcast(cols), "feature_id").groupBy("user_key").agg(
+        Summarizer.sum(array_to_vector("_col")).alias("_v"))
+    return summed.select("user_key", F.posexplode(vector_to_array("_v")).alias("target_id", "_z"))
+
+
 def score(model: NaiveBayesModel, users: DataFrame, features: DataFrame) -> DataFrame:
     """Log-odds and probability of every catalog item for every user of ``users``.
 
@@ -153,8 +174,12 @@ def score(model: NaiveBayesModel, users: DataFrame, features: DataFrame) -> Data
         F.lit(BIAS_FEATURE).alias("feature_id"), F.col("item_id").alias("target_id"),
         F.coalesce("bias", F.lit(0.0)).alias("weight"))
     table = model.weights.select("feature_id", "target_id", "weight").unionByName(bias_rows)
-    sums = feats.join(sized_broadcast(table), "feature_id") \
-        .groupBy("user_key", "target_id").agg(F.sum("weight").alias("_z"))
+    n_targets = checked_size(model.targets, MAX_CATALOG, "Naive Bayes catalog")
+    if n_targets * (n_targets + 1) <= MAX_DENSE_WEIGHTS:
+        sums = _dense_sums(feats, table)
+    else:
+        sums = feats.join(table, "feature_id") \
+            .groupBy("user_key", "target_id").agg(F.sum("weight").alias("_z"))
     targets = F.broadcast(model.targets.select(
         F.col("item_id").alias("target_id"), "item_key", "state"))
     scored = sums.join(targets, "target_id")
