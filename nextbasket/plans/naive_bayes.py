@@ -150,14 +150,22 @@ def decode_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 
 def holdout_evaluation(model, tx_test: DataFrame, universe: int,
-                       ks: list[int] | None = None) -> DataFrame:
-    """Hide each test user's last session, score from the earlier ones, measure."""
+                       ks: list[int] | None = None, tie_keys: DataFrame | None = None) -> DataFrame:
+    """Hide each test user's last session, score from the earlier ones, measure.
+
+    ``tie_keys``: ``(item_key, _raw)`` when ranking ties must follow another
+    key than ``item_key`` (the raw key of an encoded item).
+    """
     split = splits.last_session_split(tx_test, MIN_SESSIONS_VALIDATE)
     truth = split.where(F.col("side") == splits.TRUTH).select("user_key", "item_key").distinct()
     history = split.where(F.col("side") == splits.HISTORY)
     users = split.select("user_key").distinct()
     scored = naive_bayes.score(model, users, features.net_bought(history))
-    return evaluation.metrics_by_k(truth, ranked_scores(scored), universe, ks)
+    if tie_keys is None:
+        ranked = ranked_scores(scored)
+    else:
+        ranked = ranking.rank_within(scored.join(tie_keys, "item_key"), "user_key", "sort_key", "_raw")
+    return evaluation.metrics_by_k(truth, ranked, universe, ks)
 
 
 def train_test(tx: DataFrame, split: float = 0.1, seed: int = 42):
@@ -226,6 +234,7 @@ def nb_recommend_top5(spark: SparkSession, data_dir: str, out_dir: str | None =
     fit on the training customers (catalog kept whole); validate on the test
     customers and store metrics for k 1..10; score every customer from their
     whole history; export the top k as CSV with header user,item,score,rank.
+    Models work on the dense ids; ranks break ties by the raw group id.
     """
     out_dir = out_dir or run_folder(spark, "nb_recommend_top5")
     tx_raw = common.staged_purchases(spark, data_dir, out_dir)
@@ -234,11 +243,13 @@ def nb_recommend_top5(spark: SparkSession, data_dir: str, out_dir: str | None =
     encoded = write_table(encoding.encode(tx_raw, users, items), f"{out_dir}/encoded")
     tx = encoded.withColumnRenamed("user_id", "user_key").withColumnRenamed("item_id", "item_key")
     catalog = items.select(F.col("item_id").alias("item_key"), "item_id")
+    raw_items = F.broadcast(items.select(F.col("item_id").alias("item_key"), F.col("item_key").alias("_raw")))
     train, test = train_test_by_key(tx, users, split, seed)
     model = fit_model(train, catalog)
-    metrics = holdout_evaluation(model, test, items.count()).select(*METRIC_COLUMNS)
+    metrics = holdout_evaluation(model, test, items.count(), tie_keys=raw_items).select(*METRIC_COLUMNS)
     write_table(metrics.coalesce(1), f"{out_dir}/metrics")
-    top = ranked_scores(score_users(model, tx), k)
+    scored = score_users(model, tx).join(raw_items, "item_key")
+    top = ranking.rank_within(scored, "user_key", "sort_key", "_raw", k=k)
     top = top.select(F.col("user_key").alias("user_id"), F.col("item_key").alias("item_id"),
                      F.round("score", SCORE_DECIMALS).alias("score"), F.col("rank").cast("int"))
     decoded = encoding.decode(top, users, items)

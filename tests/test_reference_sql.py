@@ -57,8 +57,15 @@ JOBS = {
     "binary_metrics": (visits.binary_metrics, ["segment"]),
     "nb_model_roundtrip": (files.nb_model_roundtrip, ["customer_key", "rank"]),
     "scan_partition": (files.scan_partition, ["line_id"]),
+    "nb_recommend_top5": (naive_bayes.nb_recommend_top5, ["customer_key", "rank"]),
 }
 
+# Jobs not compared on the odd table copy, and why:
+# - nb_validate_holdout: the copy has too few test customers for a holdout;
+# - nb_ratio_score: one customer's log score lies within 1e-12 of a 9-decimal
+#   rounding boundary, so its rank depends on the order of a 300-term sum.
+ODD_SKIP = {"nb_validate_holdout", "nb_ratio_score"}
+
 
 def test_every_reference_query_has_a_job():
     assert set(reference_sql.QUERIES) == set(JOBS)
@@ -70,3 +77,17 @@ def test_job_matches_reference_sql(name, spark, sf01, duck01):
     actual = job(spark, sf01).toPandas()
     expected = duck01.execute(reference_sql.render(name)).df()
     assert_same_rows(actual, expected, key, rel=1e-7, abs_tol=1e-9)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - ODD_SKIP))
+def test_job_matches_reference_sql_on_odd_rows(name, spark, odd_dir):
+    from tests.conftest import duck_for
+    job, key = JOBS[name]
+    actual = job(spark, odd_dir).toPandas()
+    expected = duck_for(odd_dir).execute(reference_sql.render(name)).df()
+    assert_same_rows(actual, expected, key, rel=1e-7, abs_tol=1e-9)
