@@ -61,10 +61,9 @@ JOBS = {
 }
 
 # Jobs not compared on the odd table copy, and why:
-# - nb_validate_holdout: the copy has too few test customers for a holdout;
 # - nb_ratio_score: one customer's log score lies within 1e-12 of a 9-decimal
 #   rounding boundary, so its rank depends on the order of a 300-term sum.
-ODD_SKIP = {"nb_validate_holdout", "nb_ratio_score"}
+ODD_SKIP = {"nb_ratio_score"}
 
 
 def test_every_reference_query_has_a_job():
