@@ -54,7 +54,12 @@ def leave_k_out(tx: DataFrame, k: int = 1, min_hist: int = 3,
     else:
         key = F.struct(seeded_hash_int(seed, "seq").alias("a"), F.col("seq").alias("b"))
     keyed = tx.withColumn("_key", key)
-    stats = filter_min_history(tx, min_hist, k).join(_last_k_threshold(keyed, k), "user_key")
+    if k == 1:
+        stats = keyed.groupBy("user_key").agg(F.count(F.lit(1)).alias("n_lines"),
+                                              F.max("_key").alias("_threshold"))
+    else:
+        stats = user_line_counts(tx).join(_last_k_threshold(keyed, k), "user_key")
+    stats = stats.where(F.col("n_lines") >= min_hist + k)
     joined = keyed.join(stats.select("user_key", "_threshold"), "user_key", "inner")
     side = F.when(F.col("_key") >= F.col("_threshold"), TRUTH).otherwise(HISTORY)
     return joined.withColumn("side", side).drop("_key", "_threshold")

@@ -38,8 +38,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchases(spark: SparkSession, data_dir: str, item: str = "group_id") -> DataFrame:
-    """Purchases as transactions ``(user_key, item_key, ts, amount, seq)``."""
-    return receipts.to_transactions(clean(spark, data_dir), item=item)
+    """Purchases as transactions ``(user_key, item_key, ts, amount, seq)``.
+
+    The valid distinct lines are checkpointed once, so a job that reads its
+    transactions several times shuffles the feed by ``line_id`` only once.
+    """
+    return materialize(receipts.to_transactions(clean(spark, data_dir), item=item))
 
 
 def staged_purchases(spark: SparkSession, data_dir: str, out_dir: str,
