@@ -47,7 +47,7 @@ QUERIES = [
     "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
     "item_one_hot", "content_one_hot_recommend", "als_score_all", "als_top_n",
     "activity_grid", "visit_examples", "binary_metrics", "nb_model_roundtrip", "scan_partition",
-    "nb_recommend_top5",
+    "nb_recommend_top5", "score_loss",
 ]
 
 
@@ -74,5 +74,16 @@ def render_text(sql: str) -> str:
     return sql
 
 
+N_FOLDS = 5
+
+
+def cross_validation() -> str:
+    """All folds of the cross-validation, one fold statement per fold, stacked."""
+    folds = [render("nb_cross_validate_fold").replace("__FOLD__", str(f)) for f in range(N_FOLDS)]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({sql})" for sql in folds)
+
+
 def all_queries() -> dict[str, str]:
-    return {name: render(name) for name in QUERIES}
+    out = {name: render(name) for name in QUERIES}
+    out["nb_cross_validate"] = cross_validation()
+    return out

@@ -58,6 +58,7 @@ JOBS = {
     "nb_model_roundtrip": (files.nb_model_roundtrip, ["customer_key", "rank"]),
     "scan_partition": (files.scan_partition, ["line_id"]),
     "nb_recommend_top5": (naive_bayes.nb_recommend_top5, ["customer_key", "rank"]),
+    "score_loss": (naive_bayes.score_loss, None),
 }
 
 # Jobs not compared on the odd table copy, and why:
@@ -70,6 +71,13 @@ def test_every_reference_query_has_a_job():
     assert set(reference_sql.QUERIES) == set(JOBS)
 
 
+def test_cross_validation_matches_reference_sql(spark, sf01, duck01):
+    actual = naive_bayes.nb_cross_validate(spark, sf01).toPandas()
+    expected = duck01.execute(reference_sql.cross_validation()).df()
+    expected["n_users"] = expected["n_users"].astype("int64")
+    assert_same_rows(actual, expected, ["fold", "k"], rel=1e-7, abs_tol=1e-9)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(name, spark, sf01, duck01):
     job, key = JOBS[name]
