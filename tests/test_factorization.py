@@ -81,3 +81,15 @@ def test_restart_resumes_from_stored_factors(spark, sf001, tmp_path):
     again = {(r.customer_key, r["rank"]): r.sku_id
              for r in mf_jobs.als_recommend_top10(spark, sf001, out_dir=out).collect()}
     assert set(first) == set(again)
+
+
+def test_mllib_variant_fits_every_entity(spark, sf001):
+    from nextbasket.operators import encoding
+    tx = common.purchases(spark, sf001)
+    users = encoding.user_dictionary(tx)
+    items = encoding.item_dictionary(tx)
+    counts = encoding.encode(tx, users, items).groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("n"))
+    model = mf.mllib_als_fit(counts, k=4, iterations=5)
+    assert model.userFactors.count() == users.count()
+    assert model.itemFactors.count() == items.count()
+    assert all(len(r.features) == 4 for r in model.itemFactors.collect())
