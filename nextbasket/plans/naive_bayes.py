@@ -59,7 +59,7 @@ def nb_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_ratio_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's ratio form of Naive Bayes, as log scores, ranked per customer."""
+    """The ratio form of Naive Bayes (divided by feature marginals), as log scores, ranked per customer."""
     tx = common.purchases(spark, data_dir)
     model = fit_model(tx, common.catalog(tx), kind="ratio")
     ranked = ranked_scores(score_users(model, tx))
