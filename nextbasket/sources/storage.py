@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``), which a cluster points at shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,22 @@ OUTPUT_CONF = "nextbasket.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    Taken from the context, else from ``spark.checkpoint.dir``. A session in
+    local mode (one machine, so every executor sees the same disk) without
+    either gets a fresh folder of its own; on a cluster a missing setting is
+    an error, since a machine-local folder would not be shared.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="nextbasket-")
         if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir (or "
