@@ -6,7 +6,6 @@ import math
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from nextbasket.operators import content
 from nextbasket.plans import content as content_jobs
