@@ -1,0 +1,15 @@
+"""Dense ids: the distributed numbering equals the single-task numbering."""
+
+from __future__ import annotations
+
+from nextbasket.operators import encoding
+from nextbasket.plans import common
+
+
+def test_distributed_numbering_matches(spark, sf01, monkeypatch):
+    tx = common.purchases(spark, sf01)
+    small = {r.user_key: r.user_id for r in encoding.user_dictionary(tx).collect()}
+    monkeypatch.setattr(encoding, "SMALL_DICTIONARY", 0)
+    large = {r.user_key: r.user_id for r in encoding.user_dictionary(tx).collect()}
+    assert small == large
+    assert sorted(large.values()) == list(range(len(large)))
