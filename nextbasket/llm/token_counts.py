@@ -9,6 +9,8 @@ the tokenizer merges just the others, each once.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +22,10 @@ from pyspark.sql import functions as F
 
 # The pre-tokens of byte-level BPE: contractions, words, numbers, signs and white space.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for Python's faster expressions, in texts without the characters that they class in another way.
+PLAIN_PRE_TOKENS = r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+"
+OTHERWISE = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No") or "\x1c" <= c <= "\x1f") \
+    + "\U00010000-\U0010ffff"
 MEMORY = 600_000
 
 
@@ -32,8 +38,10 @@ class TokenCounter:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.find = regex.compile(PRE_TOKENS).findall
+        self.find_plain = re.compile(PLAIN_PRE_TOKENS).findall
+        self.unusual = re.compile(f"[{OTHERWISE}]").search
         strings = [self.tokenizer.decode([i], skip_special_tokens=False) for i in range(self.tokenizer.get_vocab_size())]
         strings = [s for s in strings if s and "�" not in s and not self.special.search(s)]
         self.whole = {s: 1 for s, n in zip(strings, self._merge(strings)) if n == 1}
@@ -47,7 +55,7 @@ class TokenCounter:
         parts = self.special.split(text)
         total = len(parts) - 1
         for part in parts:
-            found = self.find(part)
+            found = self.find(part) if self.unusual(part) else self.find_plain(part)
             try:
                 total += sum(map(self.sizes.__getitem__, found))
             except KeyError:
