@@ -11,7 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbasket.llm import chat_format, decontaminate, language, near_copies, pieces, repeated_passages, token_counts
+from nextbasket.llm import (
+    archives, chat_format, decontaminate, language, near_copies, pieces, repeated_passages, token_counts, top_k, toxicity)
+from nextbasket.llm.graph import stored
+from nextbasket.sources.storage import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,6 +30,15 @@ def _remainder(by: int):
     return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(by))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the largest inner product for every hundredth vector, in steps of 1/1024."""
+    vectors = _table(spark, data_dir, "embeddings").where("vec_id IS NOT NULL AND embedding IS NOT NULL")
+    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = vectors.where(whole).select(F.col("vec_id").cast("long"), F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return top_k.exact_top_k(steps, steps.where("vec_id % 100 = 0"), 10)
+
+
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of all conversations, read back from their training examples.
 
@@ -56,6 +68,28 @@ def token_limits(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("n_tokens") > 512).alias("over_limit"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", "toxic").where(_remainder(5) != 0)
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from web archives, revisits with the payload facts of the page they refer to."""
+    path = run_folder(spark, "archives")
+    archives.write_archives(_table(spark, data_dir, "pages"), path)
+    read = stored(archives.read_archives(spark, path).select(
+        "page_id", "type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest")), "pages")
+    facts = read.where("type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
+    revisits = read.where("type = 'revisit'").select("page_id", "type", "refers_to").join(facts, "refers_to")
+    columns = ["page_id", "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"]
+    return read.where("type = 'response'").select(columns).union(revisits.select(columns))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"))
