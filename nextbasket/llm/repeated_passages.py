@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nextbasket.llm.graph import components, stored
+from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.words import SHINGLE, keys, mix, shingle_hashes, text_blocks, word_hashes
 
 WORDS, REACH = 20, 31
@@ -77,26 +78,33 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         shingles[place[chosen][:, None] + np.arange(_PER_WINDOW)]
 
 
-def _in_batches(full: bool):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, _, data, offsets in text_blocks(batch.column("text")):
-                text, word, start, end, shingles = _windows(data, offsets)
-                window = mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64)
-                columns = {"doc_id": batch.column("doc_id").take(pa.array(row + text)),
-                           "word": pa.array(word, pa.int32()), "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
-                           "window": pa.array(window)}
-                if full:
-                    flat = pa.array(shingles.view(np.int64).ravel())
-                    columns["shingles"] = pa.ListArray.from_arrays(
-                        pa.array(np.arange(0, len(flat) + 1, _PER_WINDOW), pa.int32()), flat)
-                else:
-                    low = np.stack([(shingles * c).min(axis=1, initial=np.iinfo(np.uint64).max) for c in _ROWS], 1)
-                    for b in range(BANDS):
-                        own = low[:, b * ROWS:(b + 1) * ROWS] * _PLACES[:ROWS]
-                        columns[f"band{b}"] = pa.array(mix(own.sum(axis=1, dtype=np.uint64) + _BANDS[b]).view(np.int64))
-                yield pa.RecordBatch.from_pydict(columns)
-    return run
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every paragraph window with its place, a hash of its words and its band keys."""
+    for batch in batches:
+        for row, _, data, offsets in text_blocks(batch.column("text")):
+            text, word, start, end, shingles = _windows(data, offsets)
+            columns = {"doc_id": batch.column("doc_id").take(pa.array(row + text)), "word": pa.array(word, pa.int32()),
+                       "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
+                       "window": pa.array(mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64))}
+            low = np.stack([(shingles * c).min(axis=1, initial=np.iinfo(np.uint64).max) for c in _ROWS], 1)
+            for b in range(BANDS):
+                own = low[:, b * ROWS:(b + 1) * ROWS] * _PLACES[:ROWS]
+                columns[f"band{b}"] = pa.array(mix(own.sum(axis=1, dtype=np.uint64) + _BANDS[b]).view(np.int64))
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _asked_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle hashes of those windows whose first words are listed in ``words``."""
+    for batch in batches:
+        lists = batch.column("words")
+        asked = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy())) << 32 | lists.flatten().to_numpy()
+        for row, _, data, offsets in text_blocks(batch.column("text")):
+            text, word, _, _, shingles = _windows(data, offsets)
+            shingles = shingles[np.isin((row + text) << 32 | word, asked)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(np.arange(0, shingles.size + 1, _PER_WINDOW), pa.int32()),
+                                          pa.array(shingles.view(np.int64).ravel()))], ["window", "shingles"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +148,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     bands = [f"band{b}" for b in range(BANDS)]
     place = "doc_id long, word int, start int, end int, window long"
-    windows = stored(texts.mapInArrow(_in_batches(False), f"{place}, " + ", ".join(f"{b} long" for b in bands)), "windows")
+    windows = stored(texts.mapInArrow(_banded, f"{place}, " + ", ".join(f"{b} long" for b in bands)), "windows")
     # Ranges of (window, doc_id) deal a passage that very many documents share to several tasks.
     equal = stored(windows.select("doc_id", "word", "start", "end", "window").repartitionByRange("window", "doc_id", "word")
                    .sortWithinPartitions("window", "doc_id", "word").mapInArrow(_repeated, place), "equal")
@@ -162,11 +170,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def _confirmed(texts: DataFrame, windows: DataFrame, near: DataFrame) -> DataFrame:
     """The candidate links whose windows are similar enough, on their full shingle sets."""
     asked = near.select(F.col("a").alias("window")).union(near.select("b")).distinct()
-    holders = windows.join(asked, "window").groupBy("window").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(texts.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-                  .mapInArrow(_in_batches(True), "doc_id long, word int, start int, end int, window long, shingles array<long>")
-                  .join(holders, ["doc_id", "window"], "left_semi").select("window", "shingles")
-                  .groupBy("window").agg(F.first("shingles").alias("shingles")), "shingles")
+    holders = windows.join(asked, "window").groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"))
+    words = stored(holders.groupBy("doc_id").agg(F.collect_list("word").alias("words")), "asked")
+    asked_texts, _ = split_by_membership(texts, "doc_id", words.select("doc_id"))
+    sets = stored(asked_texts.join(words, "doc_id").select("text", "words").mapInArrow(_asked_shingles, "window long, shingles array<long>")
+                  .dropDuplicates(["window"]), "shingles")
     common, either = F.size(F.array_intersect("_a", "_b")), F.size(F.array_union("_a", "_b"))
     return near.join(sets.select(F.col("window").alias("a"), F.col("shingles").alias("_a")), "a") \
         .join(sets.select(F.col("window").alias("b"), F.col("shingles").alias("_b")), "b") \
@@ -205,8 +213,9 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     Every row stays, in the columns of ``docs``; a text that is one whole
     repeat becomes empty.
     """
-    spans = passages.groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans"))
-    joined = docs.join(spans, F.col("doc_id").cast("long") == F.col("_doc"), "left")
+    spans = stored(passages.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_spans")), "spans")
+    affected, others = split_by_membership(docs, "doc_id", spans.select("_doc"))
+    joined = affected.join(spans, F.col("doc_id").cast("long") == F.col("_doc"), "left")
     cut = joined.where("_spans IS NOT NULL").withColumn("text", F.pandas_udf(_cut, "string")("text", "_spans"))
-    return joined.where("_spans IS NULL").select(docs.columns).union(cut.select(docs.columns))
+    return others.union(joined.where("_spans IS NULL").select(docs.columns)).union(cut.select(docs.columns))
