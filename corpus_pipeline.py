@@ -12,9 +12,17 @@ from pyspark.sql import functions as F
 
 from nextbasket.llm import decontaminate, language, near_copies, pieces, repeated_passages
 from nextbasket.llm.graph import stored
+from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.queries import tokenizer_file
 
 
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id is in ``dropped``."""
+    dropped = stored(dropped.select(F.col("doc_id").alias("_dropped")), "dropped")
+    maybe, others = split_by_membership(docs, "doc_id", dropped)
+    return others.union(maybe.join(dropped, F.col("doc_id").cast("long") == F.col("_dropped"), "left_anti"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told from their text."""
     judged = language.identify(docs, language.learn_languages(docs))
@@ -23,8 +31,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
-    copies = near_copies.near_copies(docs).where("NOT kept").select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id").cast("long") == F.col("_copy"), "left_anti")
+    return _without(docs, near_copies.near_copies(docs).where("NOT kept").select("doc_id"))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +43,7 @@ def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
-    leaks = decontaminate.leaks(docs, benchmark).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id").cast("long") == F.col("_leak"), "left_anti")
+    return _without(docs, decontaminate.leaks(docs, benchmark).select("doc_id").distinct())
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Passages of all documents form a TF-IDF matrix over the benchmark's words. One
 pass over the corpus multiplies it, and its transpose, with a random matrix;
 from that product the leading singular vectors follow (randomised SVD in
-Nystrom form). In the latent space, scaled to equal variance, every document
+Nystrom form). In the latent space, with the strongest directions toned down, every document
 window is compared with every item by cosine. A candidate counts as a leak if
 the longest common subsequence of words covers most of the item, or half of it
 together with the item's closing words, where its answer stands.
@@ -68,7 +68,7 @@ def _sums(rows: np.ndarray, chosen: np.ndarray, group: np.ndarray, groups: int)
 
 
 def latent_words(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray]:
-    """For each benchmark word, its IDF times its whitened leading singular directions, and its IDF.
+    """For each benchmark word, its IDF times its leading singular directions, and its IDF.
 
     Every task returns one small matrix, words x dimensions; they are summed in
     slices before the sum, whose size depends on the benchmark alone, comes to
@@ -109,7 +109,7 @@ def latent_words(texts: DataFrame, items: Items) -> tuple[np.ndarray, np.ndarray
     half = idf[:, None] * product @ (vectors[:, keep] / np.sqrt(values[keep]))
     left, sizes, _ = np.linalg.svd(half, full_matrices=False)
     keep = sizes > sizes.max(initial=0) * 1e-6
-    return idf[:, None] * left[:, keep] / sizes[keep] * sizes.max(initial=1), idf
+    return idf[:, None] * left[:, keep] * np.sqrt(sizes.max(initial=1) / sizes[keep]), idf
 
 
 def _bits(words: np.ndarray) -> dict[int, int]:

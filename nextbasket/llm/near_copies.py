@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextbasket.llm.graph import components, stored
+from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.words import keys, mix, shingle_hashes, text_blocks, word_hashes
 
 BINS, ROWS = 256, 8
@@ -118,7 +119,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")
     candidates = stored(star_links(classes.select("node", "n", F.explode("bands").alias("key"))), "candidates")
     linked = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
-    sets = stored(texts.join(linked, "doc_id", "left_semi")
+    asked, _ = split_by_membership(texts, "doc_id", linked)
+    sets = stored(asked.join(linked, "doc_id", "left_semi")
                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))

@@ -71,7 +71,7 @@ def learn_patterns(sample: DataFrame) -> list[str]:
 
 
 def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray:
-    """Posterior of the toxic class for every row of 0/1 ``votes``, by expectation maximisation.
+    """Posterior of the toxic class, whose share is ``prior``, for every row of 0/1 ``votes``, by expectation maximisation.
 
     A voter counts the less, the more its votes agree with those of other
     voters beyond what the classes explain.
@@ -89,12 +89,11 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
         repeats = np.abs(rest.T @ rest / np.outer(size, size))
         share = 1 / np.maximum(repeats.sum(axis=1), 1)
         ratio = votes * np.log(toxic / clean) + (1 - votes) * np.log((1 - toxic) / (1 - clean))
-        base = np.clip(belief.mean(), 1e-4, 1 - 1e-4)
-        belief = 1 / (1 + np.exp(-np.clip(np.log(base / (1 - base)) + ratio @ share, -30, 30)))
+        belief = 1 / (1 + np.exp(-np.clip(np.log(prior / (1 - prior)) + ratio @ share, -30, 30)))
     return belief
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
+def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.1, rounds: int = 30) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels, by Newton steps with an L2 penalty."""
     x = np.c_[features, np.ones(len(features))]
     weights = np.zeros(x.shape[1])

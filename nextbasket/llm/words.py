@@ -118,7 +118,7 @@ def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int = SHINGLE)
     """
     counts = np.diff(offsets)
     total = np.zeros(len(words), _U)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         total[:len(words) - j] += words[j:] * _PLACE[j]
     whole = np.ones(len(words), bool)
     for j in range(1, size):
