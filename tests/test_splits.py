@@ -1,4 +1,4 @@
-"""Splits on the small worked example: three users, five items, two times."""
+"""Splits on a few receipts of three invented customers."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import pytest
 
 from nextbasket.operators import splits
 
-# Made-up rows: (user, item, time); read left to right, top to bottom for seq.
-ROWS = [("u1", "i1", 1), ("u1", "i2", 1), ("u1", "i3", 1), ("u1", "i4", 2),
-        ("u2", "i1", 1), ("u2", "i2", 1), ("u2", "i3", 2), ("u2", "i4", 2), ("u2", "i5", 2),
-        ("u3", "i1", 1), ("u3", "i2", 1), ("u3", "i3", 1)]
+# Invented purchases (customer, item, day) in line order. Ann shops on three days, Bo on two, Cy on one.
+ROWS = [("ann", "milk", 3), ("bo", "tea", 4), ("ann", "bread", 5), ("ann", "eggs", 5), ("cy", "milk", 6),
+        ("cy", "rice", 6), ("bo", "jam", 8), ("bo", "milk", 8), ("ann", "tea", 9), ("bo", "oil", 8)]
 
 
 @pytest.fixture
@@ -27,30 +26,31 @@ def _sides(df):
 
 def test_leave_one_out(tx):
     assert _sides(splits.leave_k_out(tx, k=1, min_hist=3)) == {
-        ("u1", "history"): {"i1", "i2", "i3"}, ("u1", "truth"): {"i4"},
-        ("u2", "history"): {"i1", "i2", "i3", "i4"}, ("u2", "truth"): {"i5"}}
+        ("ann", "history"): {"milk", "bread", "eggs"}, ("ann", "truth"): {"tea"},
+        ("bo", "history"): {"tea", "jam", "milk"}, ("bo", "truth"): {"oil"}}
 
 
 def test_leave_two_out(tx):
-    assert _sides(splits.leave_k_out(tx, k=2, min_hist=3)) == {
-        ("u2", "history"): {"i1", "i2", "i3"}, ("u2", "truth"): {"i4", "i5"}}
+    assert _sides(splits.leave_k_out(tx, k=2, min_hist=2)) == {
+        ("ann", "history"): {"milk", "bread"}, ("ann", "truth"): {"eggs", "tea"},
+        ("bo", "history"): {"tea", "jam"}, ("bo", "truth"): {"milk", "oil"}}
 
 
 def test_session_holdout(tx):
     assert _sides(splits.session_holdout(tx, min_sessions=1)) == {
-        ("u1", "history"): {"i1", "i2", "i3"}, ("u1", "truth"): {"i4"},
-        ("u2", "history"): {"i1", "i2"}, ("u2", "truth"): {"i3", "i4", "i5"}}
-    assert splits.session_holdout(tx, min_sessions=2).count() == 0
+        ("ann", "history"): {"milk", "bread", "eggs"}, ("ann", "truth"): {"tea"},
+        ("bo", "history"): {"tea"}, ("bo", "truth"): {"jam", "milk", "oil"}}
+    assert splits.session_holdout(tx, min_sessions=3).count() == 0
 
 
 def test_random_holdout_is_disjoint_and_complete(tx):
     out = splits.leave_k_out(tx, k=2, min_hist=1, time_aware=False, seed=7).collect()
-    assert sorted(r.seq for r in out) == list(range(len(ROWS)))
+    assert sorted(r.seq for r in out) == [n for n, row in enumerate(ROWS) if row[0] != "cy"]
     truth = {}
     for r in out:
         if r.side == "truth":
             truth[r.user_key] = truth.get(r.user_key, 0) + 1
-    assert truth == {"u1": 2, "u2": 2, "u3": 2}
+    assert truth == {"ann": 2, "bo": 2}
 
 
 def test_folds_never_share_a_user(spark):
