@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # Words remembered by a task, and characters of text worked on at a time.
-MEMORY, BLOCK = 600_000, 4 << 20
+MEMORY, BLOCK = 200_000, 1 << 19
 LONG = 2000
 _NONE = np.iinfo(np.int32).max
 

@@ -26,7 +26,7 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 PLAIN_PRE_TOKENS = r"'(?:[stmd]|re|ve|ll)| ?[^\W\d_]+| ?\d+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+"
 OTHERWISE = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c) in ("Nl", "No") or "\x1c" <= c <= "\x1f") \
     + "\U00010000-\U0010ffff"
-MEMORY = 600_000
+MEMORY = 300_000
 
 
 class TokenCounter:
