@@ -49,7 +49,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Piece ids of every text, and whether decoding gives the text back."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return pieces.decode(pieces.encode(docs, model), model) \
+    return pieces.encode_and_decode(docs, model) \
         .withColumn("round_trip", F.coalesce("text", F.lit("")) == F.col("decoded")).drop("decoded")
 
 

@@ -10,8 +10,8 @@ the array is compacted; words without a pair left drop out.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import islice
 
@@ -24,6 +24,8 @@ SPACE = "▁"
 # Words remembered by a task, and characters of text worked on at a time.
 MEMORY, BLOCK = 200_000, 1 << 19
 LONG = 2000
+# Odd, so that trying one shift after another reaches every place.
+STRIDE = 40_503
 _NONE = np.iinfo(np.int32).max
 
 
@@ -51,23 +53,50 @@ class Vocabulary:
         self.shown_size = np.array([len(x) for x in shown])
         self.shown_start = np.cumsum(self.shown_size) - self.shown_size
         self.shown = np.frombuffer(b"".join(shown), np.uint8)
-        single = sorted((ord(p), i) for p, i in self.ids.items() if len(p) == 1)
-        self.letters, self.letter_ids = (np.array(x, np.int64) for x in zip(*single))
+        # A character without a piece is a symbol past the vocabulary, which merges with nothing.
+        self.symbols = np.arange(n, n + 0x110000, dtype=np.int32)
+        for piece, i in self.ids.items():
+            if len(piece) == 1:
+                self.symbols[ord(piece)] = i
         scores = np.array([model.get_score(i) for i in range(n)])
         rank = np.unique(-scores, return_inverse=True)[1]
-        pairs = sorted((self.ids[p[:k]] * n + self.ids[p[k:]], rank[i], i) for p, i in self.ids.items()
-                       for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
-        self.pair = {(key // n, key % n): (int(r), i) for key, r, i in pairs}
-        self.pairs, self.ranks, self.merged = (np.array(x, np.int64) for x in zip(*pairs))
+        self._place_pairs(np.array([(self.ids[p[:k]], self.ids[p[k:]], rank[i], i) for p, i in self.ids.items()
+                                    for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids], np.int32))
         joined = {c for p in self.ids if len(p) > 1 for c in p}
         alone = "" if "\n" in joined else "\n"
         self.words = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|{alone}" * bool(alone)).findall
 
+    def _place_pairs(self, pairs: np.ndarray) -> None:
+        """Lay the sparse table of (left, right) pairs into one short array.
+
+        The row of each left symbol is shifted to where all its entries find
+        free places, largest rows first; a place remembers whose row it is in.
+        """
+        self.mask = (1 << int(4 * max(len(pairs), self.size)).bit_length()) - 1
+        self.shift = np.zeros(self.size + 1, np.int32)
+        self.owner = np.full(self.mask + 1, -1, np.int32)
+        self.ranks, self.merged = np.full(self.mask + 1, _NONE, np.int32), np.zeros(self.mask + 1, np.int32)
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        rows = np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1)
+        shift = 0
+        for row in sorted(rows, key=len, reverse=True):
+            while (self.owner[at := (row[:, 1] + shift) & self.mask] >= 0).any():
+                shift = (shift + STRIDE) & self.mask
+            self.shift[row[0, 0]], self.owner[at] = shift, row[0, 0]
+            self.ranks[at], self.merged[at] = row[:, 2], row[:, 3]
+
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and id of the pieces that pairs of symbols form; the rank is ``_NONE`` where there is none."""
-        key = np.where((left < self.size) & (right < self.size), left * self.size + right, -1)
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == key, self.ranks[at], _NONE), self.merged[at]
+        at = (self.shift[np.minimum(left, self.size)] + np.minimum(right, self.size)) & self.mask
+        return np.where(self.owner[at] == left, self.ranks[at], _NONE), self.merged[at]
+
+    @cached_property
+    def pair(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and id of the piece that each pair forms, for very long words."""
+        at = np.flatnonzero(self.owner >= 0)
+        left = self.owner[at]
+        right = (at - self.shift[left]) & self.mask
+        return dict(zip(zip(left.tolist(), right.tolist()), zip(self.ranks[at].tolist(), self.merged[at].tolist())))
 
 
 @lru_cache(maxsize=2)
@@ -87,7 +116,7 @@ def _mergeable(v: Vocabulary, symbols: np.ndarray, word: np.ndarray, rank: np.nd
     place = np.arange(len(wanted))
     begins = wanted & ~np.r_[False, wanted[:-1]]
     chosen = np.flatnonzero(wanted & ((place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0))
-    outside = np.int64(v.size)
+    outside = np.int32(v.size)
     before = np.where(chosen > 0, symbols[chosen - 1], outside)
     touching = np.r_[False, chosen[1:] - chosen[:-1] == 2]
     before[touching] = merged[chosen[:-1]][touching[1:]]
@@ -106,12 +135,10 @@ def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarra
     if any(len(w) > LONG for w in words):
         parts = [(np.array(_encode_long(v, w), np.int32), [0]) if len(w) > LONG else encode_words(v, [w]) for w in words]
         return np.concatenate([ids for ids, _ in parts]), np.array([len(ids) for ids, _ in parts])
-    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
-    word = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    at = np.minimum(np.searchsorted(v.letters, points), len(v.letters) - 1)
-    # A character without a piece is a symbol past the vocabulary, which merges with nothing.
-    symbols = np.where(v.letters[at] == points, v.letter_ids[at], v.size + points)
-    rank, merged = v.look_up(symbols, np.r_[symbols[1:], v.size])
+    symbols = v.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+    word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int32, len(words)))
+    rank, merged = v.look_up(symbols, np.r_[symbols[1:], symbols[:1]])
+    rank[-1] = _NONE
     rank[:-1][word[1:] != word[:-1]] = _NONE
     done = []
     while len(symbols):
@@ -219,7 +246,7 @@ def encoder(model_file: str) -> Encoder:
     return Encoder(vocabulary(model_file))
 
 
-def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
+def _blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Runs of texts of about ``BLOCK`` characters together; a null text is empty."""
     block, size = [], 0
     for text in texts:
@@ -232,6 +259,22 @@ def _blocks(texts: list[str | None]) -> Iterator[list[str]]:
         yield block
 
 
+def _encoded(texts: pa.Array, encode_texts: Callable) -> Iterator[pa.ListArray]:
+    """The ids of all texts, a block at a time, so that a task holds few of them at once."""
+    for block in _blocks(text.as_py() for text in texts):
+        ids, sizes = encode_texts(block)
+        yield pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(ids))
+
+
+def _decoded(id_lists: pa.ListArray, v: Vocabulary) -> pa.Array:
+    texts = []
+    for row in id_lists:
+        ids = row.values.to_numpy() if row.is_valid and len(row.values) else np.zeros(0, np.int32)
+        text = v.shown[_ranges(v.shown_start[ids], v.shown_size[ids])].tobytes().decode(errors="replace")
+        texts.append(text[1:] if text[:1] == " " else text)
+    return pa.array(texts, pa.string())
+
+
 def encode(docs: DataFrame, model_file: str) -> DataFrame:
     """Add ``ids``, the piece ids of the whole ``text`` without begin and end ids.
 
@@ -241,13 +284,8 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     machine. An existing column ``ids`` is replaced.
     """
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = encoder(model_file).encode
         for column in columns:
-            parts = []
-            for block in _blocks(column.to_pylist()):
-                ids, sizes = encode_texts(block)
-                parts.append(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(ids)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            yield from _encoded(column, encoder(model_file).encode)
 
     return docs.withColumn("ids", F.arrow_udf(run, "array<int>")(F.col("text").cast("string")))
 
@@ -255,13 +293,19 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """Add ``decoded``, the text that the piece ids in ``ids`` stand for; null ids give an empty text."""
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        v = vocabulary(model_file)
         for column in columns:
-            texts = []
-            for row in column:
-                ids = row.values.to_numpy() if row.is_valid and len(row.values) else np.zeros(0, np.int32)
-                text = v.shown[_ranges(v.shown_start[ids], v.shown_size[ids])].tobytes().decode(errors="replace")
-                texts.append(text[1:] if text[:1] == " " else text)
-            yield pa.array(texts, pa.string())
+            yield _decoded(column, vocabulary(model_file))
 
     return encoded.withColumn("decoded", F.arrow_udf(run, "string")("ids"))
+
+
+def encode_and_decode(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and ``decode`` do, in one pass of one Python worker a task."""
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for ids in _encoded(column, encoder(model_file).encode):
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, vocabulary(model_file))], ["ids", "decoded"])
+
+    both = F.arrow_udf(run, "ids array<int>, decoded string")(F.col("text").cast("string"))
+    return docs.withColumn("_pieces", both).withColumns(
+        {"ids": F.col("_pieces.ids"), "decoded": F.col("_pieces.decoded")}).drop("_pieces")

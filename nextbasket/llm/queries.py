@@ -108,8 +108,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode(_table(spark, data_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return pieces.decode(encoded, model).select(
+    return pieces.encode_and_decode(_table(spark, data_dir, "documents").select("doc_id", "text"), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -88,6 +88,7 @@ def test_piece_ids_and_decoded_texts_are_those_of_the_library(spark, tokenizers)
     pick = random.Random(0)
     texts = ODD_TEXTS + ["".join(pick.choice(a) for _ in range(150)) for a in ("ab", "the an", " \n=-", "lo ") for _ in range(25)]
     rows = pieces.decode(pieces.encode(_docs(spark, texts), model), model).orderBy("doc_id").collect()
+    assert pieces.encode_and_decode(_docs(spark, texts), model).orderBy("doc_id").collect() == rows
     for row, text in zip(rows, texts):
         assert row.ids == library.encode(text or "")
         assert row.decoded == library.decode(row.ids)
