@@ -1,10 +1,9 @@
 """Train/test splits of transactions: leave-k-out, session holdout, user folds.
 
 Splits work per user, and one user (a shared card) can hold a large share of
-all rows. None of these operators puts a user's rows into one window:
-per-user statistics are aggregations with map-side combine, and the rows meet
-them again through a join on the user, whose skewed partitions adaptive
-execution splits.
+all rows. None of these operators brings a user's rows to one task:
+per-user statistics are aggregations with map-side combine, and the rows of
+the busiest users meet them again through a broadcast, where they lie.
 """
 
 from __future__ import annotations
@@ -18,6 +17,18 @@ from pyspark.sql import types as T
 from nextbasket.functions.hashing import seeded_hash_int, seeded_unit_hash
 
 HISTORY, TRUTH = "history", "truth"
+# Users whose statistics are broadcast; any other user has at most one row in so many.
+BUSIEST_USERS = 1000
+
+
+def join_user_stats(tx: DataFrame, stats: DataFrame) -> DataFrame:
+    """Rows of ``tx`` with the columns of ``stats (user_key, n_lines, ...)``; users without statistics go.
+
+    The rows of the ``BUSIEST_USERS`` users with the most lines are not shuffled.
+    """
+    busiest = F.broadcast(stats.orderBy(F.col("n_lines").desc(), "user_key").limit(BUSIEST_USERS))
+    others = tx.join(busiest.select("user_key"), "user_key", "left_anti")
+    return tx.join(busiest, "user_key").unionByName(others.join(stats, "user_key"))
 
 
 def user_line_counts(tx: DataFrame) -> DataFrame:
@@ -60,9 +71,9 @@ def leave_k_out(tx: DataFrame, k: int = 1, min_hist: int = 3,
     else:
         stats = user_line_counts(tx).join(_last_k_threshold(keyed, k), "user_key")
     stats = stats.where(F.col("n_lines") >= min_hist + k)
-    joined = keyed.join(stats.select("user_key", "_threshold"), "user_key", "inner")
+    joined = join_user_stats(keyed, stats)
     side = F.when(F.col("_key") >= F.col("_threshold"), TRUTH).otherwise(HISTORY)
-    return joined.withColumn("side", side).drop("_key", "_threshold")
+    return joined.withColumn("side", side).drop("_key", "_threshold", "n_lines")
 
 
 def _is_temporal(df: DataFrame, col: str) -> bool:
@@ -117,10 +128,12 @@ def last_session_split(tx: DataFrame, min_sessions: int = 2) -> DataFrame:
     The rows at the user's largest ``ts`` are the truth, all earlier rows the
     history. The bound is strict, as in the session holdout.
     """
-    stats = session_stats(tx).where(F.col("n_sessions") > min_sessions)
-    joined = tx.join(stats.select("user_key", F.col("last_ts").alias("_last_ts")), "user_key")
+    stats = tx.groupBy("user_key").agg(
+        F.count_distinct("ts").alias("_n_sessions"), F.max("ts").alias("_last_ts"), F.count(F.lit(1)).alias("n_lines")) \
+        .where(F.col("_n_sessions") > min_sessions)
+    joined = join_user_stats(tx, stats)
     side = F.when(F.col("ts") == F.col("_last_ts"), TRUTH).otherwise(HISTORY)
-    return joined.withColumn("side", side).drop("_last_ts")
+    return joined.withColumn("side", side).drop("_n_sessions", "_last_ts", "n_lines")
 
 
 def session_holdout(tx: DataFrame, min_sessions: int = 2,
