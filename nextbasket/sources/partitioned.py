@@ -23,10 +23,11 @@ def month_of(ts_col: str = "ts"):
 def write_by_month(df: DataFrame, path: str, ts_col: str = "ts") -> None:
     """Write ``df`` under ``path/month=YYYY-MM/`` by the month of ``ts_col``.
 
-    Rows are clustered by month first, so each task writes few files.
+    Rows are dealt to tasks by ranges of time, so each task writes few files
+    and a large month is written by several tasks.
     """
     with_month = df.withColumn(MONTH, month_of(ts_col))
-    with_month.repartition(MONTH).write.mode("overwrite").partitionBy(MONTH).parquet(path)
+    with_month.repartitionByRange(MONTH, ts_col).write.mode("overwrite").partitionBy(MONTH).parquet(path)
 
 
 def read_months(spark: SparkSession, path: str, months: list[str]) -> DataFrame:
