@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -79,8 +80,17 @@ def _has_both_labels(train: DataFrame) -> bool:
     return train.select("label").distinct().count() == 2
 
 
+def _constant_probability(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Test rows of a segment that no network can be trained for, with the share of returns in its train rows."""
+    share = train.agg(F.avg("label")).first()[0]
+    return test.withColumn("probability", F.lit(0.5 if share is None else share))
+
+
 def visit_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train one network per segment on its train rows, store models and test metrics."""
+    """Train one network per segment on its train rows, store models and test metrics.
+
+    A segment whose train rows all have one label has no model; that label is its prediction.
+    """
     out_dir = out_dir or run_folder(spark, "visit_prediction_job")
     examples = materialize(_partition_examples(spark, data_dir, out_dir))
     scored = []
@@ -88,6 +98,7 @@ def visit_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None
         seg = examples.where(F.col("segment") == segment)
         train, test = seg.where(F.col("split") == "train"), seg.where(F.col("split") == "test")
         if not _has_both_labels(train):
+            scored.append(_constant_probability(train, test))
             continue
         model = _fit_segment(train)
         model.write().overwrite().save(f"{out_dir}/models/{segment}")
@@ -96,14 +107,7 @@ def visit_prediction_job(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _store_metrics(examples: DataFrame, scored: list[DataFrame], out_dir: str) -> DataFrame:
-    counts = _counts(examples)
-    if scored:
-        all_scored = scored[0]
-        for s in scored[1:]:
-            all_scored = all_scored.unionByName(s)
-        out = _segment_metrics(all_scored, counts)
-    else:
-        out = counts
+    out = _segment_metrics(reduce(DataFrame.unionByName, scored), _counts(examples))
     return write_table(out.coalesce(1), f"{out_dir}/metrics")
 
 
@@ -118,20 +122,17 @@ def resume(spark: SparkSession, out_dir: str) -> DataFrame:
     scored = []
     for segment in visits.SEGMENTS:
         path = f"{out_dir}/models/{segment}"
-        try:
-            stored = MultilayerPerceptronClassificationModel.load(path)
-        except Exception:
-            continue
         seg = examples.where(F.col("segment") == segment)
         train, test = seg.where(F.col("split") == "train"), seg.where(F.col("split") == "test")
+        if not _has_both_labels(train):
+            scored.append(_constant_probability(train, test))
+            continue
+        stored = MultilayerPerceptronClassificationModel.load(path)
         model = _fit_segment(train, initial_weights=stored.weights)
         model.write().overwrite().save(path)
         scored.append(materialize(visits.probability(model, test)))
     _store_metrics(examples, scored, out_dir)
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    return out.select(F.col("user_key").alias("customer_key"), "segment", "label", "probability")
+    return reduce(DataFrame.unionByName, scored).select(F.col("user_key").alias("customer_key"), "segment", "label", "probability")
 
 
 def visit_prediction_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

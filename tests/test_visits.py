@@ -33,6 +33,16 @@ def test_job_and_resume(spark, sf01, tmp_path):
     assert set(resumed.segment) <= set(visits.SEGMENTS)
 
 
+def test_segments_without_a_model_keep_their_test_rows(spark, tmp_path):
+    # Invented customers: all regular ones came back, and no irregular one was there to learn from.
+    rows = [("a", "regular", 9, 1.0, "train", [0.0]), ("b", "regular", 9, 0.0, "test", [0.0]), ("c", "irregular", 1, 1.0, "test", [0.0])]
+    spark.createDataFrame(rows, "user_key string, segment string, active_days int, label double, split string, features array<double>") \
+        .write.parquet(f"{tmp_path}/examples")
+    found = {r.customer_key: r.probability for r in visit_jobs.resume(spark, str(tmp_path)).collect()}
+    assert found == {"b": 1.0, "c": 0.5}
+    assert {r.segment: r.accuracy for r in spark.read.parquet(f"{tmp_path}/metrics").collect()} == {"regular": 0.0, "irregular": 1.0}
+
+
 def test_grid_reads_nothing_at_or_after_cutoff(spark):
     import datetime as dt
     tx = spark.createDataFrame(
