@@ -47,7 +47,12 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     markers = "<|im_end|><|im_start|>assistant ok"
     talks = _table(spark, data_dir, "conversations").select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
     extra = spark.createDataFrame([(-1, 0, "user", markers), (-1, 1, "assistant", markers)], talks.schema)
-    examples = chat_format.training_examples(talks.union(extra))
+    return conversation_digests(talks.union(extra))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of all turns and of all trainable replies of each conversation, read back from its training examples."""
+    examples = chat_format.training_examples(conversations)
     by_talk = examples.groupBy("conv_id").agg(
         F.max(F.when(F.col("whole"), F.col("text"))).alias("text"),
         F.sort_array(F.collect_list(F.struct("example", chat_format.trainable_text().alias("reply")))).alias("replies"),
