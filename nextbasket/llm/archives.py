@@ -19,6 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextbasket.llm.graph import stored
+from nextbasket.llm.members import split_by_membership
+
 VERSION, GAP = b"WARC/1.1\r\n", b"\r\n\r\n"
 SEGMENT_BYTES, CHUNK_BYTES = 32 << 10, 8 << 10
 LEAST_REVISIT_BYTES = 1000
@@ -81,10 +84,17 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """
     pages = pages.where("page_id IS NOT NULL").select(
         F.col("page_id").cast("long"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    long_ones = pages.where(F.octet_length("payload") >= LEAST_REVISIT_BYTES).select("page_id", F.sha1("payload").alias("digest"))
-    stored = long_ones.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("_first")) \
-        .where("_first < refers_to").drop("_first")
-    revisits = long_ones.join(stored, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    digest = F.when(F.octet_length("payload") >= LEAST_REVISIT_BYTES, F.sha1("payload"))
+    facts = stored(pages.groupBy("page_id").agg(F.max(digest).alias("digest"), F.count("*").alias("rows")), "facts")
+    responses = facts.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("_pages")).where("_pages > 1").drop("_pages")
+    revisits = facts.join(responses, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    repeated = facts.where("rows > 1").select("page_id", F.lit(None).cast("long").alias("refers_to"))
+    special = stored(revisits.union(repeated).groupBy("page_id").agg(F.max("refers_to").alias("refers_to")), "revisits")
+    # Only revisits and repeated rows are shuffled with their payloads; other pages are written where they were read.
+    maybe, others = split_by_membership(pages, "page_id", special.select("page_id"))
+    pages = maybe.dropDuplicates(["page_id"]).join(special, "page_id", "left") \
+        .unionByName(others.withColumn("refers_to", F.lit(None).cast("long")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +103,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
                 yield pa.RecordBatch.from_arrays([pa.array(
                     [r for p in rows for r in _records(p["page_id"], p["url"], p["payload"], p["refers_to"])], pa.binary())], ["record"])
 
-    pages.join(revisits, "page_id", "left").mapInArrow(run, "record binary") \
+    pages.mapInArrow(run, "record binary") \
         .select(F.col("record").cast("string")).write.option("lineSep", GAP.decode()).text(path)
 
 

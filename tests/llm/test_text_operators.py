@@ -131,9 +131,11 @@ def test_top_k_matches_brute_force(spark):
 def test_archives_give_pages_back(spark, tmp_path):
     # Invented pages: long enough for continuation records, equal, empty, and with a record marker inside.
     pages = [(1, "http://a b", _words(1, 20_000)), (2, None, _words(2, 300)), (3, "u", _words(2, 300)), (4, "u", None), (5, "u", ""), (6, "u", "é WARC/1.1\r\n" * 3)]
-    archives.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/archives")
-    found = {r.page_id: (r.type, r.refers_to, r.payload) for r in archives.read_archives(spark, f"{tmp_path}/archives").collect()}
-    assert found == {i: ("response", None, (h or "").encode()) if i != 2 else ("revisit", 3, None) for i, _, h in pages}
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archives.write_archives(table.union(table.where("page_id < 4")), f"{tmp_path}/archives")
+    rows = archives.read_archives(spark, f"{tmp_path}/archives").collect()
+    found = {r.page_id: (r.type, r.refers_to, r.payload) for r in rows}
+    assert len(rows) == len(pages) and found == {i: ("response", None, (h or "").encode()) if i != 2 else ("revisit", 3, None) for i, _, h in pages}
 
 
 def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
