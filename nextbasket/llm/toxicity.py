@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextbasket.llm.graph import stored
+
 # Labelled texts that teach, patterns learned from them, and voters they are dealt to.
 SAMPLE_TEXTS, PATTERNS, VOTERS = 20_000, 400, 12
 LEAST_TEXTS, LEAST_LOG_ODDS = 5, 2.5
@@ -107,18 +109,18 @@ def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 0.1, r
     return weights[:-1], float(weights[-1])
 
 
-def learn_toxicity(labelled: DataFrame, texts: int = SAMPLE_TEXTS) -> Classifier:
-    """Learn from ``labelled (doc_id, text, toxic)``, of which at most ``texts`` rows, chosen by hash, are used.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, texts: int = SAMPLE_TEXTS) -> Classifier:
+    """Learn from ``docs (doc_id, text)`` and at most ``texts`` rows of ``labels (doc_id, toxic)``, chosen by hash.
 
-    Only the numbers of the patterns found in those rows reach the driver. Null
+    Only the numbers of the patterns found in those texts reach the driver. Null
     texts are empty, rows without a label teach nothing, and without any toxic
     text or telling pattern every score is the share of toxic labels.
     """
     order = F.xxhash64(F.col("doc_id"), F.lit("toxicity sample"))
-    rows = labelled.where("toxic IS NOT NULL").withColumn("_order", order)
-    chosen = F.broadcast(rows.select("doc_id", "_order").orderBy("_order", "doc_id").limit(texts).select("doc_id").distinct())
-    sample = labelled.where("toxic IS NOT NULL").join(chosen, "doc_id") \
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
+    chosen = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic")) \
+        .orderBy(order, "doc_id", "toxic").limit(texts)
+    sample = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                    .join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "sample")
     patterns = learn_patterns(sample)
 
     def numbers(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:

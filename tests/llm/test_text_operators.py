@@ -147,6 +147,6 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
     assert all((r.lang_pred, r.lang_score, r.lang_rejected) == ("und", 0.0, True) for r in odd)
 
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
-    scored = toxicity.score_toxicity(labelled.where("doc_id % 2 = 1"), toxicity.learn_toxicity(labelled.where("doc_id % 2 = 0"))).toPandas()
+    scored = toxicity.score_toxicity(labelled.where("doc_id % 2 = 1"), toxicity.learn_toxicity(docs, labels.where("doc_id % 2 = 0"))).toPandas()
     assert scored.toxicity[scored.toxic == 1].mean() > 0.5 > 0.2 > scored.toxicity[scored.toxic == 0].mean()
-    assert 0 <= toxicity.score_toxicity(_docs(spark, [None, ""]), toxicity.learn_toxicity(labelled.limit(0))).collect()[0].toxicity <= 1
+    assert 0 <= toxicity.score_toxicity(_docs(spark, [None, ""]), toxicity.learn_toxicity(docs, labels.limit(0))).collect()[0].toxicity <= 1
