@@ -39,17 +39,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.exact_top_k(steps, steps.where("vec_id % 100 = 0"), 10)
 
 
-def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of all conversations, read back from their training examples.
-
-    One more conversation, number -1, has texts full of marker strings.
-    """
-    markers = "<|im_end|><|im_start|>assistant ok"
-    talks = _table(spark, data_dir, "conversations").select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    extra = spark.createDataFrame([(-1, 0, "user", markers), (-1, 1, "assistant", markers)], talks.schema)
-    return conversation_digests(talks.union(extra))
-
-
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Digests of all turns and of all trainable replies of each conversation, read back from its training examples."""
     examples = chat_format.training_examples(conversations)
