@@ -149,11 +149,12 @@ def als_recommend_top10(spark: SparkSession, data_dir: str, out_dir: str | None
                                 resume_from=_latest_restart(spark, restart_dir), on_iteration=store)
     user_f = write_table(user_f, f"{out_dir}/user_factors")
     item_f = write_table(item_f, f"{out_dir}/item_factors")
-    top = mf.rank_scores(mf.score_all(user_f, item_f), k)
-    decoded = top.select(F.col("user_key").alias("user_id"), F.col("item_key").alias("item_id"),
-                         "score", "rank")
-    decoded = encoding.decode(decoded, users, items)
-    result = write_table(decoded.select(F.col("user_key").alias("customer_key"),
+    # Items go by their SKU again before ranking, since ties go to the lower SKU.
+    sku_f = item_f.join(items.select(F.col("item_id").alias("key"), "item_key"), "key") \
+        .select(F.col("item_key").alias("key"), "factors")
+    top = mf.rank_scores(mf.score_all(user_f, sku_f), k)
+    names = users.select(F.col("user_id").alias("user_key"), F.col("user_key").alias("customer_key"))
+    result = write_table(top.join(names, "user_key").select("customer_key",
                                         F.col("rank").cast("int"),
                                         F.col("item_key").alias("sku_id"), "score"), f"{out_dir}/top")
     csv_files.write_recommendations(result.select("customer_key", "sku_id", "score", "rank"),
