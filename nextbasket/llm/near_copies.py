@@ -7,7 +7,9 @@ densification), so short texts have full signatures too. Bins are cut into
 bands, and documents that agree on a band share a bucket. A bucket of any size
 gives one star of candidate links: each member with the member that meets most
 others over all buckets, which in a family of edited copies is the text they
-were made from. Every candidate is confirmed on the full sets.
+were made from. Buckets whose members are then still in different groups, as in
+a family whose original is missing, are compared pair by pair, in blocks. Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.words import keys, mix, shingle_hashes, text_blocks, word_hashes
 
 BINS, ROWS = 256, 8
+# Shingles of the members that one block of a bucket holds; a task compares two blocks.
+BLOCK_SHINGLES = 1 << 18
 
 
 def _lending_order() -> np.ndarray:
@@ -84,23 +88,85 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 rows, size = [], 0
 
 
-def star_links(members: DataFrame) -> DataFrame:
-    """Candidate links ``(a, b)`` of buckets given as ``(key, node, n)``, n being the size of the node's set.
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows of ``members (key, node, n)`` whose bucket has other members too, with the bucket's ``_size``."""
+    shared = members.groupBy("key").agg(F.count("*").alias("_size")).where("_size > 1")
+    return stored(members.join(shared, "key"), "buckets")
+
+
+def star_links(buckets: DataFrame, similarity: float) -> DataFrame:
+    """Candidate links ``(a, b)`` of :func:`shared_buckets`, n being the size of the node's set.
 
     Nodes whose sizes alone rule out the similarity are not paired.
     """
-    shared = members.groupBy("key").agg(F.count("*").alias("_size")).where("_size > 1")
-    members = stored(members.join(shared, "key"), "buckets")
-    meets = members.groupBy("node").agg(F.sum("_size").alias("_meets"))
-    centres = members.join(meets, "node").groupBy("key").agg(
+    meets = buckets.groupBy("node").agg(F.sum("_size").alias("_meets"))
+    centres = buckets.join(meets, "node").groupBy("key").agg(
         F.max(F.struct("_meets", (-F.col("node")).alias("_minus"), "n")).alias("_centre"))
-    return members.join(centres, "key") \
+    return buckets.join(centres, "key") \
         .select((-F.col("_centre._minus")).alias("a"), F.col("node").alias("b"), F.col("_centre.n").alias("_n"), "n") \
-        .where("a <> b AND 100 * least(n, _n) >= 85 * greatest(n, _n)").select("a", "b").distinct()
+        .where("a <> b").where(_alike(F.least("n", "_n"), F.greatest("n", "_n"), similarity)).select("a", "b").distinct()
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
-    """Group the documents whose shingle sets have a Jaccard similarity of 0.85 or more.
+def _alike(common, either, similarity: float):
+    """Whether the counts reach the similarity, which they may meet exactly."""
+    return common >= similarity * either - 1e-9
+
+
+def _open_blocks(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of blocks ``(key, i, j)`` of buckets that hold several groups, with their members.
+
+    The largest group of a bucket is not compared with itself: its blocks are
+    numbered after those of the other members and meet only these. Buckets with
+    the same members are compared once.
+    """
+    members = buckets.where("_size > 2").join(groups, "node", "left") \
+        .select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+    prints = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"_print{i}") for i in range(2)]
+    parts = members.groupBy("key", "component").agg(F.sum("n").alias("_n"), F.count("*").alias("_size"), *prints)
+    several = parts.groupBy("key").agg(
+        F.max(F.struct("_n", "component")).alias("_main"), F.sum("_n").alias("_all"), F.sum("_size").alias("_size"),
+        F.count("*").alias("_parts"), *(F.bit_xor(f"_print{i}").alias(f"_print{i}") for i in range(2))).where("_parts > 1")
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES)
+    several = several.groupBy("_size", "_print0", "_print1").agg(F.min(F.struct("key", "_main", "_all")).alias("_b")).select(
+        "_b.key", F.col("_b._main.component").alias("_main"), blocks(F.col("_b._main._n")).alias("_main_blocks"),
+        blocks(F.col("_b._all") - F.col("_b._main._n")).alias("_blocks"))
+    in_main, place = F.col("component") == F.col("_main"), F.xxhash64("node", F.lit("block"))
+    own = F.when(in_main, F.col("_blocks") + F.pmod(place, "_main_blocks")).otherwise(F.pmod(place, "_blocks"))
+    others = F.when(in_main, F.col("_blocks")).otherwise(F.col("_blocks") + F.col("_main_blocks"))
+    return members.join(several, "key").withColumn("_own", own) \
+        .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1))) \
+        .select("key", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"), "node", "component",
+                (F.col("_own") <= F.col("_other")).alias("first"))
+
+
+def _links_between_groups(similarity: float):
+    def compare(members: pa.Table) -> pa.Table:
+        """Links that join different groups; members that a link has joined are not compared again."""
+        node, first = members.column("node").to_numpy(), members.column("first").to_numpy()
+        group = members.column("component").to_numpy().copy()
+        sets = members.column("shingles").combine_chunks()
+        at = sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        sizes, found = np.diff(at), []
+        number = np.unique(sets.flatten().to_numpy(), return_inverse=True)[1]
+        mine = np.zeros(len(number), np.int32)
+        for i in np.flatnonzero(first):
+            if (group == group[i]).all():
+                continue
+            mine[number[at[i]:at[i + 1]]] = 1
+            common = np.add.reduceat(mine[number], at[:-1])
+            mine[number[at[i]:at[i + 1]]] = 0
+            near = np.flatnonzero((group != group[i]) & _alike(common, sizes + sizes[i] - common, similarity))
+            joined, one = np.unique(group[near], return_index=True)
+            found += [(node[i], node[k]) for k in near[one]]
+            group[np.isin(group, joined)] = group[i]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
+    """Group the documents whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns
     ``(doc_id, n_shingles, component_id, kept)``, one row for each distinct
@@ -117,8 +183,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
     # Documents with equal sets are one node from here on, named after the smallest of them.
     classes = stored(signatures.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")
-    candidates = stored(star_links(classes.select("node", "n", F.explode("bands").alias("key"))), "candidates")
-    linked = candidates.select(F.col("a").alias("doc_id")).union(candidates.select("b")).distinct()
+    buckets = shared_buckets(classes.select("node", "n", F.explode("bands").alias("key")))
+    candidates = stored(star_links(buckets, similarity), "candidates")
+    linked = buckets.select(F.col("node").alias("doc_id")).distinct()
     asked, _ = split_by_membership(texts, "doc_id", linked)
     sets = stored(asked.join(linked, "doc_id", "left_semi")
                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
@@ -126,8 +193,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_b"))
     common = F.size(F.array_intersect("_a", "_b"))
     links = candidates.join(left, "a").join(right, "b") \
-        .where(100 * common >= 85 * (F.size("_a") + F.size("_b") - common)).select("a", "b")
-    named = classes.select("set_id", "node").join(components(links), "node", "left") \
+        .where(_alike(common, F.size("_a") + F.size("_b") - common, similarity)).select("a", "b")
+    groups = components(links)
+    missed = _open_blocks(buckets, groups).join(sets.withColumnRenamed("doc_id", "node"), "node") \
+        .groupBy("key", "i", "j").applyInArrow(_links_between_groups(similarity), "a long, b long")
+    named = classes.select("set_id", "node").join(components(groups.union(missed)), "node", "left") \
         .select("set_id", F.coalesce("component", "node").alias("component"))
     return signatures.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")) \

@@ -57,6 +57,25 @@ def test_near_copies_match_brute_force(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 5_000])
+def test_edited_copies_without_their_original_stay_together(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
+    original, pick, texts = _words(50, 300).split(), random.Random(51), []
+    for i in range(120):
+        copy = list(original)
+        for place in pick.sample(range(300), 3):
+            copy[place] = f"other{i}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(i, j) for i in range(120) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    group = list(range(120))
+    for i, j in links:
+        old, new = max(group[i], group[j]), min(group[i], group[j])
+        group = [new if g == old else g for g in group]
+    found = near_copies.near_copies(_docs(spark, texts), 0.85).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == group
+
+
 def test_shared_passage_is_cut_from_the_later_text_only(spark):
     passage = _words(3, 55)
     texts = [f"{_words(4, 80)} {passage} {_words(5, 40)}", f"{_words(6, 33)} {passage} {_words(7, 90)}", _words(8, 200), *ODD_TEXTS]
