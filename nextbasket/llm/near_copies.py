@@ -26,6 +26,7 @@ from nextbasket.llm.graph import components, stored
 from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.words import keys, mix, shingle_hashes, text_blocks, word_hashes
 
+# 32 bands of eight rows find 99.7% of the pairs at similarity 0.8 and nearly all at 0.85.
 BINS, ROWS = 256, 8
 # Shingles of the members that one block of a bucket holds; a task compares two blocks.
 BLOCK_SHINGLES = 1 << 18
@@ -165,7 +166,7 @@ def _links_between_groups(similarity: float):
     return compare
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns

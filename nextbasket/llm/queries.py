@@ -85,8 +85,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-copy group of every document."""
-    return near_copies.near_copies(_table(spark, data_dir, "documents"))
+    """The near-copy group of every document, at a similarity of 0.85."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"), 0.85)
 
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:

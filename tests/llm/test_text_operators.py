@@ -39,7 +39,8 @@ def test_components_of_a_chain_and_a_pair(spark):
     assert found == {**{i: 1 for i in range(2, 21)}, 31: 30}
 
 
-def test_near_copies_match_brute_force(spark):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_match_brute_force(spark, percent):
     base = _words(1, 60).split()
     edited = base[:30] + ["other"] + base[31:]
     texts = [" ".join(base), " ".join(base).upper(), " ".join(edited), " ".join(base[:-1]), _words(2, 60), "a b", "A  b", *ODD_TEXTS]
@@ -48,15 +49,24 @@ def test_near_copies_match_brute_force(spark):
     group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     docs = _docs(spark, texts)
-    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(docs.union(docs)).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copies.near_copies(docs.union(docs), percent / 100).collect()}
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in range(len(texts))}
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_bands_find_pairs_at_the_default_similarity(spark):
+    texts = []
+    for i in range(100):
+        words = _words(1000 + i, 94).split()
+        # Two changed words of 94 leave 80 of 100 shingles in common.
+        texts += [" ".join(words), " ".join("other" if k in (30, 60) else w for k, w in enumerate(words))]
+    assert near_copies.near_copies(_docs(spark, texts)).where("NOT kept").count() >= 97
+
+
 @pytest.mark.parametrize("block", [near_copies.BLOCK_SHINGLES, 5_000])
 def test_edited_copies_without_their_original_stay_together(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", block)
