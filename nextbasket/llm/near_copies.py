@@ -41,8 +41,8 @@ def _lending_order() -> np.ndarray:
 _ORDER, _PLACES, _BANDS = _lending_order(), keys(ROWS, 11), keys(BINS // ROWS, 12)
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """Bucket keys of a sorted array of distinct shingle hashes, one for each band."""
+def band_keys(shingles: np.ndarray, bands: int = BINS // ROWS, rows: int = ROWS) -> np.ndarray:
+    """Bucket keys of a sorted array of distinct shingle hashes, one for each band of ``rows`` bins."""
     bins = (shingles >> np.uint64(64 - 8)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
     filled = bins[first]
@@ -53,7 +53,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         empty[filled] = False
         lender = filled[_ORDER[empty][:, filled].argmin(axis=1)]
         signature[empty] = signature[lender]
-    return mix((signature.reshape(-1, ROWS) * _PLACES).sum(axis=1, dtype=np.uint64) + _BANDS)
+    return mix((signature[:bands * rows].reshape(-1, rows) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64) + _BANDS[:bands])
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -64,13 +64,13 @@ def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield row + i, np.unique(shingles[at[i]:at[i + 1]])
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], *shape: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, prints, bands = [], [], []
         for _, found in _sets(batch):
             sizes.append(len(found))
             prints.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-            bands.append(band_keys(found).view(np.int64) if len(found) else None)
+            bands.append(band_keys(found, *shape).view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
@@ -166,19 +166,19 @@ def _links_between_groups(similarity: float):
     return compare
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BINS // ROWS, rows: int = ROWS) -> DataFrame:
     """Group the documents whose shingle sets have a Jaccard similarity of ``similarity`` or more.
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns
     ``(doc_id, n_shingles, component_id, kept)``, one row for each distinct
     doc_id: the component is the smallest doc_id reachable over links, and only
     that document is kept. Null and empty texts have no shingles, stay alone
-    and are kept. Rows that repeat a doc_id count as one document, the one
+    and are kept. Fewer ``bands`` of fewer ``rows`` make short texts cheaper. Rows that repeat a doc_id count as one document, the one
     with the most shingles; rows without a doc_id are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     signatures = stored(
-        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set_id binary, bands array<long>")
+        texts.mapInArrow(lambda batches: _signatures(batches, bands, rows), "doc_id long, n_shingles long, set_id binary, bands array<long>")
         .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_id", "bands")).alias("s")).select("doc_id", "s.*"),
         "signatures")
     # Documents with equal sets are one node from here on, named after the smallest of them.

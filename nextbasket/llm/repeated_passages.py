@@ -1,17 +1,19 @@
 """Passages that repeat across documents, and texts without the repeats.
 
-A long paragraph may hold a pasted passage anywhere, so paragraphs are cut by
-content: of every 31 neighbouring word positions, the one whose five-word
-shingle has the smallest hash starts a paragraph window of 20 words. Any run
-of 50 words therefore holds at least one window that looks the same in every
-document. Windows meet in MinHash bands; windows that are equal need no check,
-others are confirmed by the exact Jaccard similarity of their shingles, and
-connected windows form a group of which the first document keeps its copy.
+Paragraphs, the lines of a text, are compared as wholes by the exact Jaccard
+similarity of their shingles. A long paragraph may hold a pasted passage
+anywhere, so texts are also cut by content: of every 31 neighbouring word
+positions, the one whose five-word shingle has the smallest hash starts a
+window of 20 words. Any run of 50 words therefore holds at least one window
+that is the same in every document. From equal windows a passage is extended
+word by word to where the texts part. Of each group of equal windows or similar
+paragraphs the first document keeps its copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -19,18 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nextbasket.llm.graph import components, stored
+from nextbasket.llm.graph import stored
 from nextbasket.llm.members import split_by_membership
+from nextbasket.llm.near_copies import near_copies
 from nextbasket.llm.words import SHINGLE, keys, mix, shingle_hashes, text_blocks, word_hashes
 
 WORDS, REACH = 20, 31
-# Three bands of two rows find 95% of the pairs at similarity 0.8 and 99% at 0.9.
-BANDS, ROWS = 3, 2
+# Equal texts have their next equal window at most this many words on, so a passage ends within them.
+BEYOND = 2 * REACH
+# Eight bands of four rows find 98% of the paragraphs at similarity 0.8.
+BANDS, ROWS = 8, 4
 SIMILARITY = 0.8
 
 _PER_WINDOW = WORDS - SHINGLE + 1
 _INDEX_BITS = np.uint64(24)
-_PLACES, _ROWS, _BANDS = keys(_PER_WINDOW, 21), keys(BANDS * ROWS, 22), keys(BANDS, 23)
+_PLACES = keys(_PER_WINDOW, 21)
 
 
 def _sliding_smallest(values: np.ndarray, reach: int) -> np.ndarray:
@@ -78,33 +83,62 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         shingles[place[chosen][:, None] + np.arange(_PER_WINDOW)]
 
 
-def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every paragraph window with its place, a hash of its words and its band keys."""
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window with its place and a hash of its words."""
     for batch in batches:
         for row, _, data, offsets in text_blocks(batch.column("text")):
             text, word, start, end, shingles = _windows(data, offsets)
-            columns = {"doc_id": batch.column("doc_id").take(pa.array(row + text)), "word": pa.array(word, pa.int32()),
-                       "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
-                       "window": pa.array(mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64))}
-            low = np.stack([(shingles * c).min(axis=1, initial=np.iinfo(np.uint64).max) for c in _ROWS], 1)
-            for b in range(BANDS):
-                own = low[:, b * ROWS:(b + 1) * ROWS] * _PLACES[:ROWS]
-                columns[f"band{b}"] = pa.array(mix(own.sum(axis=1, dtype=np.uint64) + _BANDS[b]).view(np.int64))
-            yield pa.RecordBatch.from_pydict(columns)
-
-
-def _asked_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingle hashes of those windows whose first words are listed in ``words``."""
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch.column("doc_id").take(pa.array(row + text)), "word": pa.array(word, pa.int32()),
+                "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32()),
+                "window": pa.array(mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64))})
+
+
+def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line of 20 words or more with its place and a hash of its words."""
     for batch in batches:
-        lists = batch.column("words")
-        asked = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy())) << 32 | lists.flatten().to_numpy()
-        for row, _, data, offsets in text_blocks(batch.column("text")):
-            text, word, _, _, shingles = _windows(data, offsets)
-            shingles = shingles[np.isin((row + text) << 32 | word, asked)]
+        rows = []
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            at = 0
+            for line in (text or "").encode().split(b"\n"):
+                words = line.split()
+                if len(words) >= WORDS:
+                    name = blake2b(b" ".join(words).lower(), digest_size=8).digest()
+                    rows.append((doc_id, at + len(line) - len(line.lstrip()), at + len(line.rstrip()),
+                                 int.from_bytes(name, "little", signed=True), line.decode()))
+                at += len(line) + 1
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
+                                         ["doc_id", "start", "end", "paragraph", "text"])
+
+
+def _outward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words that lead away from the windows in ``edges``, nearest first, and the bytes up to which they reach.
+
+    An edge is twice the window's first word, plus one for the words after the window.
+    """
+    for batch in batches:
+        asked = batch.column("edges").to_pylist()
+        for row, last, data, offsets in text_blocks(batch.column("text")):
+            hashes, at, starts, ends = word_hashes(data, offsets)
+            texts, edges, words, reached = [], [], [], []
+            for i in range(last - row):
+                for edge in asked[row + i]:
+                    word = min(at[i] + edge // 2, at[i + 1])
+                    if edge % 2:
+                        away, to = slice(word + WORDS, max(word + WORDS, min(word + WORDS + BEYOND, at[i + 1]))), ends
+                    else:
+                        away, to = slice(max(word - BEYOND, at[i]), word), starts
+                    turn = 1 if edge % 2 else -1
+                    texts.append(row + i)
+                    edges.append(edge)
+                    words.append(hashes[away][::turn].view(np.int64))
+                    reached.append((to[away] - offsets[i])[::turn])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(mix((shingles * _PLACES).sum(axis=1, dtype=np.uint64)).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(np.arange(0, shingles.size + 1, _PER_WINDOW), pa.int32()),
-                                          pa.array(shingles.view(np.int64).ravel()))], ["window", "shingles"])
+                [batch.column("doc_id").take(pa.array(texts, pa.int64())), pa.array(edges, pa.int64()),
+                 pa.array(words, pa.list_(pa.int64())), pa.array(reached, pa.list_(pa.int64()))],
+                ["doc_id", "edge", "words", "reached"])
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,16 +159,6 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield waiting
 
 
-def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of buckets in sorted order, links between neighbouring different windows."""
-    last = np.zeros((2, 0), np.int64)
-    for batch in batches:
-        key, window = np.c_[last, np.stack([batch.column("key").to_numpy(), batch.column("window").to_numpy()])]
-        link = (key[1:] == key[:-1]) & (window[1:] != window[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(window[:-1][link]), pa.array(window[1:][link])], ["a", "b"])
-        last = np.stack([key[-1:], window[-1:]])
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages that an earlier document (by doc_id) holds too.
 
@@ -146,42 +170,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     within one document are left alone.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    bands = [f"band{b}" for b in range(BANDS)]
     place = "doc_id long, word int, start int, end int, window long"
-    windows = stored(texts.mapInArrow(_banded, f"{place}, " + ", ".join(f"{b} long" for b in bands)), "windows")
     # Ranges of (window, doc_id) deal a passage that very many documents share to several tasks.
-    equal = stored(windows.select("doc_id", "word", "start", "end", "window").repartitionByRange("window", "doc_id", "word")
+    equal = stored(texts.mapInArrow(_placed, place).repartitionByRange("window", "doc_id", "word")
                    .sortWithinPartitions("window", "doc_id", "word").mapInArrow(_repeated, place), "equal")
-    near = stored(windows.select(F.explode(F.array(*bands)).alias("key"), "window").distinct()
-                  .repartition("key").sortWithinPartitions("key", "window")
-                  .mapInArrow(_meeting, "a long, b long").distinct(), "near")
-    links = stored(_confirmed(texts, windows, near), "confirmed")
-    groups = components(links)
-    linked = links.select(F.col("a").alias("window")).union(links.select("b")).distinct()
-    found = equal.union(windows.join(linked, "window", "left_semi").select(equal.columns)).distinct() \
-        .join(groups.select(F.col("node").alias("window"), "component"), "window", "left") \
-        .withColumn("group", F.coalesce("component", "window"))
-    found = stored(found.select("doc_id", "word", "start", "end", "group"), "found")
-    firsts = found.groupBy("group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).where("first < _last")
-    repeats = found.join(firsts, "group").where("doc_id > first").select("doc_id", "word", "start", "end", "first")
-    return _joined_spans(repeats)
-
-
-def _confirmed(texts: DataFrame, windows: DataFrame, near: DataFrame) -> DataFrame:
-    """The candidate links whose windows are similar enough, on their full shingle sets."""
-    asked = near.select(F.col("a").alias("window")).union(near.select("b")).distinct()
-    holders = windows.join(asked, "window").groupBy("window").agg(F.min("doc_id").alias("doc_id"), F.min_by("word", "doc_id").alias("word"))
-    words = stored(holders.groupBy("doc_id").agg(F.collect_list("word").alias("words")), "asked")
-    asked_texts, _ = split_by_membership(texts, "doc_id", words.select("doc_id"))
-    sets = stored(asked_texts.join(words, "doc_id").select("text", "words").mapInArrow(_asked_shingles, "window long, shingles array<long>")
-                  .dropDuplicates(["window"]), "shingles")
-    common, either = F.size(F.array_intersect("_a", "_b")), F.size(F.array_union("_a", "_b"))
-    return near.join(sets.select(F.col("window").alias("a"), F.col("shingles").alias("_a")), "a") \
-        .join(sets.select(F.col("window").alias("b"), F.col("shingles").alias("_b")), "b") \
-        .where(common >= SIMILARITY * either).select("a", "b")
-
-
-def _joined_spans(repeats: DataFrame) -> DataFrame:
+    firsts = equal.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("_last")) \
+        .where("first.doc_id < _last")
+    repeats = equal.join(firsts, "window").where("doc_id > first.doc_id").select("doc_id", "word", "start", "end", "first")
+    return _merged(_extended(texts, stored(_joined_windows(repeats), "joined")).union(_similar_paragraphs(texts)))
+
+
+def _similar_paragraphs(texts: DataFrame) -> DataFrame:
+    """Paragraphs of which an earlier document has a similar one."""
+    paragraphs = texts.mapInArrow(_paragraphs, "doc_id long, start int, end int, paragraph long, text string")
+    groups = near_copies(paragraphs.select(F.col("paragraph").alias("doc_id"), "text"), SIMILARITY, BANDS, ROWS)
+    placed = stored(paragraphs.select("doc_id", "start", "end", "paragraph").join(
+        groups.select(F.col("doc_id").alias("paragraph"), F.col("component_id").alias("group")), "paragraph"), "paragraphs")
+    firsts = placed.groupBy("group").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("_last")).where("first < _last")
+    return placed.join(firsts, "group").where("doc_id > first").select("doc_id", "start", "end", F.array("first").alias("firsts"))
+
+
+def _joined_windows(repeats: DataFrame) -> DataFrame:
     """Join the windows of each document to passages.
 
     Neighbouring windows of one repeat start at most ``REACH`` words apart, so
@@ -189,10 +198,45 @@ def _joined_spans(repeats: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("doc_id").orderBy("word")
     opens = (F.col("word") > F.coalesce(F.lag("word").over(in_order), F.lit(-REACH - 1)) + REACH).cast("int")
-    return repeats.withColumn("_opens", opens).withColumn("_passage", F.sum("_opens").over(in_order)) \
+    return repeats.withColumn("_opens", opens).withColumn("passage", F.sum("_opens").over(in_order)) \
+        .groupBy("doc_id", "passage").agg(
+            F.min("start").alias("start"), F.max("end").alias("end"), F.collect_set("first.doc_id").alias("firsts"),
+            F.min(F.struct("word", "first")).alias("_left"), F.max(F.struct("word", "first")).alias("_right"))
+
+
+def _extended(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """The passages with all words before and after them that the keeping document has there too."""
+    side = lambda c, after: F.struct((2 * F.col(f"{c}.word").cast("long") + after).alias("edge"), F.col(f"{c}.first.doc_id").alias("first"),
+                                     (2 * F.col(f"{c}.first.word").cast("long") + after).alias("first_edge"))
+    edges = passages.select("doc_id", "passage", F.explode(F.array(side("_left", 0), side("_right", 1))).alias("_e")) \
+        .select("doc_id", "passage", "_e.*")
+    asked = stored(edges.select("doc_id", "edge").union(edges.select("first", "first_edge"))
+                   .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("edge").alias("edges")), "edges")
+    asked_texts, _ = split_by_membership(texts, "doc_id", asked.select("_doc"))
+    away = stored(asked_texts.join(asked, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "edges")
+                  .mapInArrow(_outward, "doc_id long, edge long, words array<long>, reached array<long>")
+                  .dropDuplicates(["doc_id", "edge"]), "outward")
+    same = F.zip_with("words", "_words", lambda x, y: F.coalesce(x == y, F.lit(False)))
+    shared = F.array_position(F.concat(same, F.array(F.lit(False))), False) - 1
+    reached = edges.join(away, ["doc_id", "edge"]) \
+        .join(away.select(F.col("doc_id").alias("first"), F.col("edge").alias("first_edge"), F.col("words").alias("_words")),
+              ["first", "first_edge"]) \
+        .withColumn("_shared", shared.cast("int")).where("_shared > 0") \
+        .select("doc_id", "passage", F.expr("reached[_shared - 1]").cast("int").alias("_to")) \
+        .groupBy("doc_id", "passage").agg(F.min("_to").alias("_from"), F.max("_to").alias("_to"))
+    return passages.join(reached, ["doc_id", "passage"], "left").select(
+        "doc_id", F.least("start", "_from").alias("start"), F.greatest("end", "_to").alias("end"), "firsts")
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Spans of one document that overlap, as one."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return spans.withColumn("_opens", F.coalesce(F.col("start") >= before, F.lit(True)).cast("int")) \
+        .withColumn("_passage", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))) \
         .groupBy("doc_id", "_passage").agg(
             F.min("start").alias("start"), F.max("end").alias("end"),
-            F.array_sort(F.collect_set("first")).alias("first_doc_ids")).drop("_passage")
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("firsts")))).alias("first_doc_ids")).drop("_passage")
 
 
 def _cut(text: pd.Series, spans: pd.Series) -> pd.Series:

@@ -94,10 +94,25 @@ def test_shared_passage_is_cut_from_the_later_text_only(spark):
     assert {(r.doc_id, tuple(r.first_doc_ids)) for r in found.collect()} == {(1, (0,))}
     clean = {r.doc_id: r for r in repeated_passages.without_repeats(docs, found).collect()}
     assert len(clean) == len(texts) and passage in clean[0].text and passage not in clean[1].text
+    assert clean[1].text == f"{_words(6, 33)} {_words(7, 90)}"
     assert all(clean[i].text == t for i, t in enumerate(texts) if i != 1)
     assert repeated_passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_paragraphs_with_a_changed_word_are_repeats(spark):
+    texts, kept = [], []
+    for i in range(60):
+        words = _words(2000 + i, 50).split()
+        own = [_words(3000 + 2 * i + k, 60) for k in range(2)]
+        edited = " ".join("other" if k == 25 else w for k, w in enumerate(words))
+        texts += [f"{own[0]}\n{' '.join(words)}", f"{own[1]}\n{edited}"]
+        kept.append(own[1])
+    docs = _docs(spark, texts)
+    clean = repeated_passages.without_repeats(docs, repeated_passages.repeated_passages(docs)).orderBy("doc_id").collect()
+    assert [r.text for r in clean[::2]] == texts[::2]
+    assert sum(r.text.strip() == k for r, k in zip(clean[1::2], kept)) >= 57
+
+
 def test_benchmark_item_is_found_inside_a_text_and_with_words_changed(spark):
     item = _words(9, 40)
     changed = item.split()
