@@ -4,7 +4,8 @@ Passages of all documents form a TF-IDF matrix over the benchmark's words. One
 pass over the corpus multiplies it, and its transpose, with a random matrix;
 from that product the leading singular vectors follow (randomised SVD in
 Nystrom form). In the latent space, with the strongest directions toned down, every document
-window is compared with every item by cosine. A candidate counts as a leak if
+window is compared with every item by cosine; long items are compared passage
+by passage, since no window holds much of a whole one. A candidate counts as a leak if
 the longest common subsequence of words covers most of the item, or half of it
 together with the item's closing words, where its answer stands.
 """
@@ -25,10 +26,10 @@ from nextbasket.llm.words import keys, text_blocks, word_hashes
 DIMENSIONS = 64
 PASSAGE, STEP = 32, 16
 LEAST_COSINE = 0.45
-# A window that a leak runs through holds at least this share of the item's distinct words, by IDF.
+# A window that a leak runs through holds at least this share of the distinct words of the item, or of a long item's passage, by IDF.
 LEAST_SHARE = 0.25
 COVERED, COVERED_WITH_ANSWER, ANSWER_WORDS = 0.8, 0.5, 5
-# Items compared in one pass over the documents; a larger benchmark takes several passes.
+# Items, or passages of long items, compared in one pass over the documents; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 5_000
 
 
@@ -146,7 +147,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = docs.sparkSession.createDataFrame([], schema)
     numbered = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")) \
         .where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    blocks = max(1, -(-numbered.count() // ITEMS_AT_ONCE))
+    size = F.size(F.split("text", r"\s+"))
+    parts = F.when(size > 2 * PASSAGE, F.ceil(size / PASSAGE)).otherwise(1)
+    blocks = max(1, -(-(numbered.agg(F.sum(parts)).first()[0] or 0) // ITEMS_AT_ONCE))
     for block in range(blocks):
         items = read_items(numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas())
         if items.ids:
@@ -162,8 +165,14 @@ def _shares_words(number: np.ndarray, middle: np.ndarray, item: np.ndarray, weig
     return weights[item[:, None], words].sum(axis=1) >= LEAST_SHARE
 
 
+def _passages(words: np.ndarray) -> list[np.ndarray]:
+    """An item as it is, or a long one cut into passages no longer than a window."""
+    return np.array_split(words, -(-len(words) // PASSAGE)) if len(words) > 2 * PASSAGE else [words]
+
+
 def _search(items: Items, vectors: np.ndarray, idf: np.ndarray):
-    own = [items.columns(w)[1] for w in items.words]
+    cut = [(i, passage) for i, w in enumerate(items.words) for passage in _passages(w)]
+    item_of, own = [i for i, _ in cut], [items.columns(passage)[1] for _, passage in cut]
     targets = _unit(np.stack([vectors[t].sum(axis=0) for t in own])).T.astype(np.float32)
 
     # What share of an item's IDF each of its words has; the last column is for all other words.
@@ -193,7 +202,8 @@ def _search(items: Items, vectors: np.ndarray, idf: np.ndarray):
                     near = np.argwhere(cosine >= LEAST_COSINE)
                     doc = np.searchsorted(first, lo + near[:, 0], "right") - 1
                     middle = at[doc] + (lo + near[:, 0] - first[doc]) * STEP + PASSAGE // 2
-                    for w, i in near[_shares_words(number, middle, near[:, 1], weights)]:
+                    for w, passage in near[_shares_words(number, middle, near[:, 1], weights)]:
+                        i = item_of[passage]
                         doc = int(np.searchsorted(first, lo + w, "right")) - 1
                         size = len(items.words[i])
                         middle = at[doc] + (lo + w - first[doc]) * STEP + PASSAGE // 2
@@ -202,7 +212,7 @@ def _search(items: Items, vectors: np.ndarray, idf: np.ndarray):
                         covered = common_subsequence(bits[i], size, near) / size
                         answer = items.words[i][-ANSWER_WORDS:]
                         if covered >= COVERED or covered >= COVERED_WITH_ANSWER and set(answer.tolist()) <= set(near):
-                            rows.append((row + doc, items.ids[i], float(cosine[w, i]), covered))
+                            rows.append((row + doc, items.ids[i], float(cosine[w, passage]), covered))
             where, ids, cosines, shares = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(where, pa.int64())), pa.array(ids, pa.int64()),

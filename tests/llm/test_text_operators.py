@@ -124,6 +124,13 @@ def test_benchmark_item_is_found_inside_a_text_and_with_words_changed(spark):
     assert decontaminate.leaks(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_item_is_found(spark):
+    item = _words(60, 300)
+    texts = [f"{_words(61, 50)} {item} {_words(62, 50)}", *[_words(i, 120) for i in range(70, 90)]]
+    benchmark = spark.createDataFrame([(7, item), (8, _words(63, 30))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.leaks(_docs(spark, texts), benchmark).collect()} == {(0, 7)}
+
+
 def test_piece_ids_and_decoded_texts_are_those_of_the_library(spark, tokenizers):
     import sentencepiece
 
