@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbasket.llm import (
-    archives, chat_format, decontaminate, language, near_copies, pieces, repeated_passages, token_counts, top_k, toxicity)
+    archives, chat_format, decontaminate, language, near_copies, pieces, repeated_lines, repeated_passages, token_counts, top_k, toxicity)
 from nextbasket.llm.graph import stored
 from nextbasket.sources.storage import run_folder
 
@@ -94,6 +94,13 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_passages.repeated_passages(_table(spark, data_dir, "documents"))
 
 
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them an earlier document holds, and a digest of the text without these."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontaminate.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
