@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbasket.operators import encoding
+from nextbasket.operators.bounded import sized_broadcast
 from nextbasket.sources import catalog as catalog_io
 from nextbasket.sources import receipts
 from nextbasket.sources.storage import materialize, write_table
@@ -32,6 +33,11 @@ def read_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_io.read_group_vectors(spark, table_path(data_dir, "group_vectors"))
 
 
+def read_sku_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trained factors of the whole assortment as ``(key, factors array<double>)``."""
+    return catalog_io.read_sku_factors(spark, table_path(data_dir, "sku_factors"))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean purchase lines (one row per valid distinct line_id)."""
     return receipts.clean_lines(read_lines(spark, data_dir), read_products(spark, data_dir))
@@ -46,6 +52,16 @@ def purchases(spark: SparkSession, data_dir: str, item: str = "group_id") -> Dat
     return materialize(receipts.to_transactions(clean(spark, data_dir), item=item))
 
 
+def sku_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines with a card, a time and a SKU of the catalog (grouped or not), as transactions of SKUs."""
+    lines = receipts.distinct_lines(read_lines(spark, data_dir).where(
+        "customer_key IS NOT NULL AND sku_id IS NOT NULL AND ts IS NOT NULL"))
+    skus = read_products(spark, data_dir).select("sku_id")
+    known = lines.join(sized_broadcast(skus), "sku_id", "left_semi") \
+        .withColumn("amount", F.coalesce("amount", receipts.zero_amount()))
+    return receipts.to_transactions(known, item="sku_id")
+
+
 def staged_purchases(spark: SparkSession, data_dir: str, out_dir: str,
                      item: str = "group_id") -> DataFrame:
     """Write the clean purchase table once and read transactions back from it.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from nextbasket.operators import encoding, evaluation, factorization as mf, features, ranking, splits
+from nextbasket.operators import encoding, evaluation, factorization as mf, features, product_search, ranking, splits
 from nextbasket.plans import common
 from nextbasket.plans.naive_bayes import train_test
 from nextbasket.sources import csv_files, receipts
@@ -72,6 +72,20 @@ def als_top_n(spark: SparkSession, data_dir: str, n: int = 10, filter_liked: boo
         "customer_key", "group_id", "score", F.col("rank").cast("int"))
 
 
+def als_top_n_approx(spark: SparkSession, data_dir: str, n: int = 10, share: float = 0.08) -> DataFrame:
+    """Nearly all of each customer's best n SKUs of a large assortment, of which ``share`` is scored.
+
+    A customer's factor is the mean factor of the SKUs they bought; customers
+    who bought none with a factor are absent.
+    """
+    items = common.read_sku_factors(spark, data_dir)
+    bought = common.read_lines(spark, data_dir).where("customer_key IS NOT NULL AND ts IS NOT NULL AND sku_id IS NOT NULL") \
+        .select(F.col("customer_key").alias("user_key"), F.col("sku_id").alias("item_key"))
+    users = materialize(mf.mean_factors(bought, items))
+    return product_search.top_products(users, items, n, share).select(
+        F.col("user_key").alias("customer_key"), F.col("rank").cast("int"), F.col("item_key").alias("sku_id"), "score")
+
+
 def fold_in(counts: DataFrame, items: DataFrame, k: int, reg: float = REG) -> DataFrame:
     """User factors from current counts with item factors fixed (penalty scaled by n_u)."""
     return mf.solve_side(counts, "user_key", "item_key", items, k, reg, scale_by_count=True,
@@ -116,6 +130,24 @@ def _latest_restart(spark: SparkSession, folder: str):
     return last, stored.where(F.col("iteration") == last).drop("iteration")
 
 
+def als_recommend_top10_exact(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """ALS at SKU grain from stated starting factors: every customer's exact top k SKUs.
+
+    Start values are hashes of the SKU numbers, so a run can be repeated
+    anywhere. SKUs are multiplied in blocks, and blocks whose factors cannot
+    reach a customer's top k are left out.
+    """
+    out_dir = out_dir or run_folder(spark, "als_recommend_top10_exact")
+    counts = materialize(counts_of(common.sku_transactions(spark, data_dir)))
+    users, items = mf.als_fit(counts, FACTORS, REG, ITERATIONS, start_scale=1.0)
+    users = write_table(users, f"{out_dir}/user_factors")
+    items = write_table(items, f"{out_dir}/item_factors")
+    top = write_table(product_search.top_products(users, items, k, exact=True).select(
+        F.col("user_key").alias("customer_key"), F.col("rank").cast("int"), F.col("item_key").alias("sku_id"), "score"), f"{out_dir}/top")
+    csv_files.write_recommendations(top.select("customer_key", "sku_id", "score", "rank"), f"{out_dir}/top_csv")
+    return top
+
+
 def als_recommend_top10(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         k: int = 10, restart_every: int = 5) -> DataFrame:
     """ALS at SKU grain: dictionaries, fit with restart points, every customer's top k SKUs.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbasket.functions.ranking_keys import SCORE_DECIMALS
-from nextbasket.operators import encoding, evaluation, features, naive_bayes, ranking, splits
+from nextbasket.operators import encoding, evaluation, features, naive_bayes, ranking, sparse_bayes, splits
 from nextbasket.plans import common
 from nextbasket.sources import csv_files
 from nextbasket.sources.storage import materialize, run_folder, write_table
@@ -211,6 +211,20 @@ def nb_cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5, seed
     return out
 
 
+def nb_recommend_skus(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Every customer's k most probable SKUs, for assortments of any size; the model and a CSV are stored."""
+    out_dir = out_dir or run_folder(spark, "nb_recommend_skus")
+    tx = write_table(common.sku_transactions(spark, data_dir), f"{out_dir}/purchases")
+    sets = materialize(features.next_session_sets(tx, MIN_SESSIONS_FIT))
+    sparse_bayes.save(sparse_bayes.fit(sets, tx.select("item_key").distinct()), f"{out_dir}/model")
+    model = sparse_bayes.load(spark, f"{out_dir}/model")
+    top = sparse_bayes.recommend(model, common.users_of(tx), features.any_line_bought(tx), k, decimals=6)
+    top = write_table(top.select(F.col("user_key").alias("customer_key"), "rank", F.col("item_key").alias("sku_id"),
+                                 F.col("z").alias("log_odds"), F.round("score", SCORE_DECIMALS).alias("score")), f"{out_dir}/top")
+    csv_files.write_recommendations(top.select("customer_key", "sku_id", "score", "rank"), f"{out_dir}/top_csv")
+    return top
+
+
 def score_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and RMSE of held-out purchase probabilities over the whole catalog."""
     tx = common.purchases(spark, data_dir)

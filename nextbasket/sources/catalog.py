@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRODUCTS_SCHEMA = T.StructType([
@@ -59,3 +60,8 @@ def read_group_vectors(spark: SparkSession, path: str) -> DataFrame:
     """Pretrained group vectors as ``(item_key, vector array<double>)``."""
     df = spark.read.schema(GROUP_VECTORS_SCHEMA).parquet(path)
     return df.selectExpr("group_id AS item_key", "CAST(vector AS array<double>) AS vector")
+
+
+def read_sku_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Trained SKU factors as ``(key, factors array<double>)``."""
+    return spark.read.parquet(path).select(F.col("sku_id").alias("key"), F.col("factors").cast("array<double>").alias("factors"))

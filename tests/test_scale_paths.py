@@ -39,6 +39,7 @@ def test_als_shuffle_join_path_matches_broadcast_path(spark, sf001, monkeypatch)
     from nextbasket.plans import factorization as mf_jobs
     counts = mf_jobs.counts_of(common.purchases(spark, sf001)).cache()
     users_b, items_b = mf.als_fit(counts, k=4, iterations=3)
+    monkeypatch.setattr(mf, "BLOCK_ITEMS", 0)
     monkeypatch.setattr(mf, "BROADCAST_ROWS", 0)
     users_s, items_s = mf.als_fit(counts, k=4, iterations=3)
     a = {r.key: r.factors for r in items_b.collect()}
