@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from nextbasket.operators import encoding, evaluation, factorization as mf, features, product_search, ranking, splits
+from nextbasket.operators import encoding, evaluation, factorization as mf, features, pipeline, product_search, ranking, splits
 from nextbasket.plans import common
 from nextbasket.plans.naive_bayes import train_test
 from nextbasket.sources import csv_files, receipts
@@ -86,18 +87,12 @@ def als_top_n_approx(spark: SparkSession, data_dir: str, n: int = 10, share: flo
         F.col("user_key").alias("customer_key"), F.col("rank").cast("int"), F.col("item_key").alias("sku_id"), "score")
 
 
-def fold_in(counts: DataFrame, items: DataFrame, k: int, reg: float = REG) -> DataFrame:
-    """User factors from current counts with item factors fixed (penalty scaled by n_u)."""
-    return mf.solve_side(counts, "user_key", "item_key", items, k, reg, scale_by_count=True,
-                         broadcast_fixed=True)
-
-
 def als_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer factors folded in from purchase counts against the given group vectors."""
     counts = counts_of(common.purchases(spark, data_dir))
     items = _given_item_factors(spark, data_dir)
     k = len(items.first()["factors"])
-    return fold_in(counts, items, k).select(F.col("key").alias("customer_key"), "factors")
+    return mf.fold_in(counts, items, k, REG).select(F.col("key").alias("customer_key"), "factors")
 
 
 def als_validate_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +104,7 @@ def als_validate_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None
     split = splits.last_session_split(test, MIN_SESSIONS_VALIDATE)
     truth = split.where(F.col("side") == splits.TRUTH).select("user_key", "item_key").distinct()
     history = split.where(F.col("side") == splits.HISTORY)
-    users = materialize(fold_in(counts_of(history), items, FACTORS))
+    users = materialize(mf.fold_in(counts_of(history), items, FACTORS, REG))
     ranked = mf.rank_scores(mf.score_all(users, items))
     universe = evaluation.item_universe(truth, ranked).first()["universe"]
     metrics = evaluation.metrics_by_k(truth, ranked, universe).select(
@@ -118,6 +113,30 @@ def als_validate_fold_in(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(metrics.coalesce(1), f"{out_dir}/metrics")
 
 
+def als_save_reload_recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              since: str = "2025-12-01", k: int = 5) -> DataFrame:
+    """Fit on purchases before ``since``, store and reload the recommender, and recommend to later customers.
+
+    The stored pipeline is all that the new session uses of the fit. It works
+    out every customer's factors from their purchases, so it also serves
+    customers it was not fitted on.
+    """
+    out_dir = out_dir or run_folder(spark, "als_save_reload_recommend")
+    tx = common.purchases(spark, data_dir)
+    start = F.lit(since).cast("timestamp_ntz")
+    recommender = pipeline.FactorizationRecommender(k=k, factors=FACTORS, penalty=REG, iterations=ITERATIONS, startScale=1.0)
+    Pipeline(stages=[pipeline.LineCounts(), recommender]).fit(tx.where(F.col("ts") < start)).write().overwrite().save(f"{out_dir}/model")
+
+    fresh = spark.newSession()
+    model = PipelineModel.read().session(fresh).load(f"{out_dir}/model")
+    tx = common.purchases(fresh, data_dir)
+    active = tx.groupBy("user_key").agg(F.count("*").alias("n_lines"), F.max("ts").alias("_last")).where(F.col("_last") >= start)
+    top = write_table(common.as_customer_group(model.transform(splits.join_user_stats(tx, active)))
+                      .select("customer_key", "rank", "group_id", "score"), f"{out_dir}/top")
+    csv_files.write_recommendations(top.select("customer_key", "group_id", "score", "rank"), f"{out_dir}/top_csv")
+    return top
+
+
 def _latest_restart(spark: SparkSession, folder: str):
     """``(iteration, item factors)`` of the latest stored restart point, or None."""
     try:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nextbasket.functions.ranking_keys import SCORE_DECIMALS
-from nextbasket.operators import encoding, evaluation, features, naive_bayes, ranking, sparse_bayes, splits
+from nextbasket.operators import backtest, encoding, evaluation, features, naive_bayes, ranking, sparse_bayes, splits
 from nextbasket.plans import common
 from nextbasket.sources import csv_files
 from nextbasket.sources.storage import materialize, run_folder, write_table
@@ -225,6 +227,39 @@ def nb_recommend_skus(spark: SparkSession, data_dir: str, out_dir: str | None =
     return top
 
 
+def nb_backtest_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each month, fit on everything before it and predict the first sessions in it; metrics for k 1..10."""
+    out_dir = out_dir or run_folder(spark, "nb_backtest_by_month")
+    tx = common.purchases(spark, data_dir)
+    months = backtest.month_starts(tx)
+    states = backtest.monthly_states(tx, months)
+    items = write_table(states.items, f"{out_dir}/states", partition_by=["month"])
+    truth = write_table(states.truth, f"{out_dir}/truth", partition_by=["month"])
+
+    def predict(month) -> tuple | None:
+        known, next_items = (t.where(F.col("month") == F.lit(month)).drop("month") for t in (items, truth))
+        sets = known.where("is_example").select("user_key", "item_key", "in_history", "in_last")
+        if sets.isEmpty() or next_items.isEmpty():
+            return None
+        model = sparse_bayes.fit(sets, known)
+        top = sparse_bayes.recommend(model, next_items.select("user_key"), known.where("bought"), 10)
+        write_table(top, f"{out_dir}/top/month={month}")
+        return month, model.n_examples
+
+    # Months do not depend on each other; a few are fitted at once.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        fitted = [f for f in pool.map(predict, months) if f]
+    sizes = spark.createDataFrame(fitted, "month date, n_examples long")
+    if not fitted:
+        ranked = truth.select("month", "user_key", "item_key", F.lit(1).alias("rank")).where("false")
+    else:
+        ranked = spark.read.parquet(f"{out_dir}/top")
+    metrics = evaluation.metrics_by_k(truth.join(F.broadcast(sizes), "month", "left_semi"), ranked, 0, group=["month"])
+    return write_table(metrics.join(F.broadcast(sizes), "month").select(
+        F.col("month").cast("date"), F.col("k").cast("int"), "n_examples", "n_users", "tp", "fp", "fn", "precision", "recall",
+        "global_precision", "global_recall").coalesce(1), f"{out_dir}/metrics")
+
+
 def score_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and RMSE of held-out purchase probabilities over the whole catalog."""
     tx = common.purchases(spark, data_dir)
