@@ -9,11 +9,10 @@ sure the choice is.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +27,6 @@ UNKNOWN = "und"
 
 # Case, digits and punctuation say little about the language.
 _PLAIN = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _plain(text: str) -> bytes:
@@ -39,7 +37,7 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, size: int =
     """A dictionary of ``size`` bytes at most for every language in ``labelled (doc_id, text, lang)``.
 
     Each language gives up to ``texts`` documents, spread over its doc_ids by
-    hash, and about the same number of bytes from each. Rows without a language
+    hash, and about the same number of bytes from each, from a place anywhere in the text. Rows without a language
     or a text teach nothing. Only this bounded sample reaches the driver. The
     languages come in order of their number of texts, the most frequent first.
     """
@@ -48,8 +46,10 @@ def learn_languages(labelled: DataFrame, texts: int = SAMPLE_TEXTS, size: int =
         .withColumn("slot", F.pmod("order", F.lit(texts)))
     chosen = rows.groupBy("lang", "slot").agg(F.min("order").alias("order"), F.count("*").alias("n"))
     share = max(size // texts, 1)
+    length = F.lit(64 * share)
+    place = F.pmod(F.xxhash64("order"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
     pieces = rows.join(F.broadcast(chosen), ["lang", "slot", "order"]) \
-        .groupBy("lang", "slot", "n").agg(F.max(F.substring("text", 1, 64 * share)).alias("text"))
+        .groupBy("lang", "slot", "n").agg(F.max(F.substring("text", place, length)).alias("text"))
     samples: dict[str, list[tuple[int, int, str]]] = {}
     for row in pieces.collect():
         samples.setdefault(row["lang"], []).append((row["slot"], row["n"], row["text"]))
@@ -80,12 +80,12 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
     """
     names = [lang for lang, sample in dictionaries.items() if sample]
 
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(dictionaries[n]) for n in names]
         for texts in batches:
             found = []
-            for text in texts:
-                if not names or text is None or not _LETTER.search(text):
+            for text in (t.as_py() for t in texts):
+                if not names or text is None or not any(c.isalpha() for c in text):
                     found.append((UNKNOWN, 0.0, True))
                     continue
                 plain = _plain(text)
@@ -99,9 +99,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
                 second = np.delete(sizes, best).min(initial=10 * (sizes[best] + 1))
                 margin = 1 - sizes[best] / max(second, 1)
                 found.append((names[best], float(1 - 0.5 * np.exp(-20 * margin)), bool(margin < least_margin)))
-            yield pd.DataFrame(found, columns=["lang_pred", "lang_score", "lang_rejected"])
+            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*found)) or [()] * 3, (pa.string(), pa.float64(), pa.bool_()))],
+                                             ["lang_pred", "lang_score", "lang_rejected"])
 
-    judged = F.pandas_udf(judge, "lang_pred string, lang_score double, lang_rejected boolean")
+    judged = F.arrow_udf(judge, "lang_pred string, lang_score double, lang_rejected boolean")
     kept = docs.drop("lang_pred", "lang_score", "lang_rejected")
     return kept.withColumn("_language", judged(F.col("text").cast("string"))).select(
         *(F.col(f"`{c}`") for c in kept.columns), "_language.lang_pred", "_language.lang_score", "_language.lang_rejected")

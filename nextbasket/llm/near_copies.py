@@ -43,17 +43,15 @@ _ORDER, _PLACES, _BANDS = _lending_order(), keys(ROWS, 11), keys(BINS // ROWS, 1
 
 def band_keys(shingles: np.ndarray, bands: int = BINS // ROWS, rows: int = ROWS) -> np.ndarray:
     """Bucket keys of a sorted array of distinct shingle hashes, one for each band of ``rows`` bins."""
-    bins = (shingles >> np.uint64(64 - 8)).astype(np.int64)
+    used, bins = bands * rows, (shingles >> np.uint64(64 - 8)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, bins[1:] != bins[:-1]])
     filled = bins[first]
     signature = np.zeros(BINS, np.uint64)
     signature[filled] = shingles[first]
-    if len(filled) < BINS:
-        empty = np.ones(BINS, bool)
-        empty[filled] = False
-        lender = filled[_ORDER[empty][:, filled].argmin(axis=1)]
-        signature[empty] = signature[lender]
-    return mix((signature[:bands * rows].reshape(-1, rows) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64) + _BANDS[:bands])
+    empty = np.setdiff1d(np.arange(used), filled, assume_unique=True)
+    if len(empty):
+        signature[empty] = signature[filled[_ORDER[np.ix_(empty, filled)].argmin(axis=1)]]
+    return mix((signature[:used].reshape(-1, rows) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64) + _BANDS[:bands])
 
 
 def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -72,8 +70,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], *shape: int) -> Iterator[pa.R
             prints.append(blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
             bands.append(band_keys(found, *shape).view(np.int64) if len(found) else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "bands"])
+            [batch.column("doc_id"), batch.column("size"), batch.column("print"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+             pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "size", "print", "n_shingles", "set_id", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,14 +171,16 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BINS // R
     ``(doc_id, n_shingles, component_id, kept)``, one row for each distinct
     doc_id: the component is the smallest doc_id reachable over links, and only
     that document is kept. Null and empty texts have no shingles, stay alone
-    and are kept. Fewer ``bands`` of fewer ``rows`` make short texts cheaper. Rows that repeat a doc_id count as one document, the one
-    with the most shingles; rows without a doc_id are left out.
+    and are kept. Fewer ``bands`` of fewer ``rows`` make short texts cheaper.
+    Rows that repeat a doc_id count as one document with the longest of their
+    texts; rows without a doc_id are left out.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL") \
+        .select("*", F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"), F.xxhash64("text").alias("print"))
     signatures = stored(
-        texts.mapInArrow(lambda batches: _signatures(batches, bands, rows), "doc_id long, n_shingles long, set_id binary, bands array<long>")
-        .groupBy("doc_id").agg(F.max(F.struct("n_shingles", "set_id", "bands")).alias("s")).select("doc_id", "s.*"),
-        "signatures")
+        texts.mapInArrow(lambda batches: _signatures(batches, bands, rows), "doc_id long, size int, print long, n_shingles long, set_id binary, bands array<long>")
+        .groupBy("doc_id").agg(F.max(F.struct("size", "print", "n_shingles", "set_id", "bands")).alias("s"), F.count("*").alias("_rows"))
+        .select("doc_id", "s.n_shingles", "s.set_id", "s.bands", "_rows"), "signatures")
     # Documents with equal sets are one node from here on, named after the smallest of them.
     classes = stored(signatures.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "classes")
@@ -188,6 +188,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, bands: int = BINS // R
     candidates = stored(star_links(buckets, similarity), "candidates")
     linked = buckets.select(F.col("node").alias("doc_id")).distinct()
     asked, _ = split_by_membership(texts, "doc_id", linked)
+    if not signatures.where("_rows > 1").isEmpty():
+        asked = asked.groupBy("doc_id").agg(F.max_by("text", F.struct("size", "print")).alias("text"))
     sets = stored(asked.join(linked, "doc_id", "left_semi")
                   .mapInArrow(_full_sets, "doc_id long, shingles array<long>"), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_a"))

@@ -132,9 +132,15 @@ def _mergeable(v: Vocabulary, symbols: np.ndarray, word: np.ndarray, rank: np.nd
 
 def encode_words(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words in one flat array, and the number of each word's ids."""
-    if any(len(w) > LONG for w in words):
-        parts = [(np.array(_encode_long(v, w), np.int32), [0]) if len(w) > LONG else encode_words(v, [w]) for w in words]
-        return np.concatenate([ids for ids, _ in parts]), np.array([len(ids) for ids, _ in parts])
+    if not words:
+        return np.zeros(0, np.int32), np.zeros(0, np.int64)
+    long = [i for i, w in enumerate(words) if len(w) > LONG]
+    if long:
+        ids, short = encode_words(v, [w for w in words if len(w) <= LONG])
+        places = np.r_[0, np.cumsum(short)][[i - turn for turn, i in enumerate(long)]]
+        found = [np.array(_encode_long(v, words[i]), np.int32) for i in long]
+        pieces = [x for part, more in zip(np.split(ids, places), [*found, ids[:0]]) for x in (part, more)]
+        return np.concatenate(pieces), np.insert(short, [i - turn for turn, i in enumerate(long)], [len(f) for f in found])
     symbols = v.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
     word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int32, len(words)))
     rank, merged = v.look_up(symbols, np.r_[symbols[1:], symbols[:1]])

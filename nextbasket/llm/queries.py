@@ -75,8 +75,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as read back from web archives, revisits with the payload facts of the page they refer to."""
     path = run_folder(spark, "archives")
     archives.write_archives(_table(spark, data_dir, "pages"), path)
+    page = lambda name: F.regexp_extract(name, r"(-?\d+)>", 1).cast("long").alias("page_id" if name == "record_id" else name)
     read = stored(archives.read_archives(spark, path).select(
-        "page_id", "type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        page("record_id"), "type", page("refers_to"), F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("payload_digest")), "pages")
     facts = read.where("type = 'response'").select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = read.where("type = 'revisit'").select("page_id", "type", "refers_to").join(facts, "refers_to")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nextbasket.llm.graph import stored
 from nextbasket.llm.members import split_by_membership
 from nextbasket.llm.near_copies import near_copies
-from nextbasket.llm.words import SHINGLE, keys, mix, shingle_hashes, text_blocks, word_hashes
+from nextbasket.llm.words import BLOCK_BYTES, SHINGLE, keys, mix, shingle_hashes, text_blocks, word_hashes
 
 WORDS, REACH = 20, 31
 # Equal texts have their next equal window at most this many words on, so a passage ends within them.
@@ -96,21 +96,23 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _paragraphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line of 20 words or more with its place and a hash of its words."""
+    kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()
+    names = ["doc_id", "start", "end", "paragraph", "text"]
     for batch in batches:
-        rows = []
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+        rows, size = [], 0
+        for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
             at = 0
-            for line in (text or "").encode().split(b"\n"):
+            for line in (batch.column("text")[i].as_py() or "").encode().split(b"\n"):
                 words = line.split()
                 if len(words) >= WORDS:
                     name = blake2b(b" ".join(words).lower(), digest_size=8).digest()
                     rows.append((doc_id, at + len(line) - len(line.lstrip()), at + len(line.rstrip()),
                                  int.from_bytes(name, "little", signed=True), line.decode()))
                 at += len(line) + 1
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.string()
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                         ["doc_id", "start", "end", "paragraph", "text"])
+            size += at
+            if size > BLOCK_BYTES or i == len(batch) - 1:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)], names)
+                rows, size = [], 0
 
 
 def _outward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

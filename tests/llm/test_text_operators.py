@@ -113,6 +113,15 @@ def test_paragraphs_with_a_changed_word_are_repeats(spark):
     assert sum(r.text.strip() == k for r, k in zip(clean[1::2], kept)) >= 57
 
 
+def test_paragraph_of_many_documents_is_compared_once(spark):
+    # Two wordings of one paragraph, each in hundreds of documents.
+    words = _words(90, 50).split()
+    wordings = [" ".join(words), " ".join(["other", *words[1:]])]
+    docs = _docs(spark, [f"{_words(5000 + i, 8)}\n{wordings[i % 2]}" for i in range(400)])
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert len(found) == 399 and {r.doc_id for r in found} == set(range(1, 400))
+
+
 def test_benchmark_item_is_found_inside_a_text_and_with_words_changed(spark):
     item = _words(9, 40)
     changed = item.split()
@@ -145,6 +154,14 @@ def test_piece_ids_and_decoded_texts_are_those_of_the_library(spark, tokenizers)
         assert row.decoded == library.decode(row.ids)
 
 
+def test_a_long_word_leaves_the_others_as_they_are(tokenizers):
+    v = pieces.vocabulary(os.path.join(tokenizers, "piece_bpe_32k.model"))
+    words = ["▁a", "x" * 3000, "▁the", "ab" * 2000, "▁end"]
+    ids, sizes = pieces.encode_words(v, words)
+    alone = [pieces.encode_words(v, [w])[0].tolist() for w in words]
+    assert ids.tolist() == sum(alone, []) and sizes.tolist() == [len(a) for a in alone]
+
+
 def test_token_counts_are_those_of_the_library(spark, tokenizers):
     from tokenizers import Tokenizer
 
@@ -185,8 +202,21 @@ def test_archives_give_pages_back(spark, tmp_path):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     archives.write_archives(table.union(table.where("page_id < 4")), f"{tmp_path}/archives")
     rows = archives.read_archives(spark, f"{tmp_path}/archives").collect()
-    found = {r.page_id: (r.type, r.refers_to, r.payload) for r in rows}
-    assert len(rows) == len(pages) and found == {i: ("response", None, (h or "").encode()) if i != 2 else ("revisit", 3, None) for i, _, h in pages}
+    found = {r.record_id: (r.type, r.refers_to, r.payload) for r in rows}
+    name = archives.record_name
+    assert len(rows) == len(pages) and found == {
+        name(i): ("response", None, (h or "").encode()) if i != 2 else ("revisit", name(3), None) for i, _, h in pages}
+    heads = [r.value for r in spark.read.text(f"{tmp_path}/archives").where("value RLIKE '^(WARC-(Date|Type|Profile)|Content-Length): '").collect()]
+    kinds = [sum(h.startswith(k) for h in heads) for k in ("WARC-Type", "WARC-Date", "Content-Length", "WARC-Profile")]
+    assert kinds[0] == kinds[1] == kinds[2] > len(pages) and kinds[3] == 1
+
+
+def test_archives_of_other_writers_are_read(spark, tmp_path):
+    # A made-up record with another kind of id and field names in another case.
+    block = "HTTP/1.1 200 OK\r\n\r\n2\r\nhi\r\n0\r\n\r\n"
+    record = f"WARC/1.1\r\nwarc-type:response\r\nWARC-RECORD-ID: <urn:uuid:12ab>\r\ncontent-length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+    (tmp_path / "other.warc").write_bytes(record.encode())
+    assert [(r.record_id, r.payload) for r in archives.read_archives(spark, str(tmp_path)).collect()] == [("<urn:uuid:12ab>", b"hi")]
 
 
 def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
@@ -194,7 +224,7 @@ def test_languages_and_toxicity_on_held_out_documents(spark, data_root):
     learned = language.learn_languages(docs.where("doc_id % 2 = 0"))
     judged = language.identify(docs.where("doc_id % 2 = 1 AND text IS NOT NULL"), learned).toPandas()
     assert (judged.lang == judged.lang_pred).mean() > 0.99
-    odd = language.identify(_docs(spark, [None, "", "123"]), learned).collect()
+    odd = language.identify(_docs(spark, [None, "", "123", "½ ² ①"]), learned).collect()
     assert all((r.lang_pred, r.lang_score, r.lang_rejected) == ("und", 0.0, True) for r in odd)
 
     labelled = docs.select("doc_id", "text").join(labels, "doc_id")
