@@ -30,8 +30,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    return _without(docs, near_copies.near_copies(docs).where("NOT kept").select("doc_id"))
+    """Keep the first document of every group of near copies, and one row of those that repeat a doc_id."""
+    kept = _without(docs, near_copies.near_copies(docs).where("NOT kept").select("doc_id"))
+    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    maybe, others = split_by_membership(kept, "doc_id", repeated)
+    return others.union(maybe.dropDuplicates(["doc_id"]))
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
