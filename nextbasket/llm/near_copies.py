@@ -48,9 +48,11 @@ def band_keys(shingles: np.ndarray, bands: int = BINS // ROWS, rows: int = ROWS)
     filled = bins[first]
     signature = np.zeros(BINS, np.uint64)
     signature[filled] = shingles[first]
-    empty = np.setdiff1d(np.arange(used), filled, assume_unique=True)
+    vacant = np.ones(BINS, bool)
+    vacant[filled] = False
+    empty = np.flatnonzero(vacant[:used])
     if len(empty):
-        signature[empty] = signature[filled[_ORDER[np.ix_(empty, filled)].argmin(axis=1)]]
+        signature[empty] = signature[filled[_ORDER[empty[:, None], filled].argmin(axis=1)]]
     return mix((signature[:used].reshape(-1, rows) * _PLACES[:rows]).sum(axis=1, dtype=np.uint64) + _BANDS[:bands])
 
 
