@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextbasket.functions.times import local_time
 from nextbasket.operators import encoding
 from nextbasket.operators.bounded import sized_broadcast
 from nextbasket.sources import catalog as catalog_io
@@ -52,6 +55,12 @@ def purchases(spark: SparkSession, data_dir: str, item: str = "group_id") -> Dat
     return materialize(receipts.to_transactions(clean(spark, data_dir), item=item))
 
 
+def purchases_between(spark: SparkSession, data_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Purchases with ``start <= ts < end``; other times are skipped while the feed is read."""
+    lines = read_lines(spark, data_dir).where((F.col("ts") >= local_time(start)) & (F.col("ts") < local_time(end)))
+    return receipts.to_transactions(receipts.clean_lines(lines, read_products(spark, data_dir)))
+
+
 def sku_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lines with a card, a time and a SKU of the catalog (grouped or not), as transactions of SKUs."""
     lines = receipts.distinct_lines(read_lines(spark, data_dir).where(

@@ -9,6 +9,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextbasket.functions.times import local_time
 from nextbasket.operators import visits
 from nextbasket.plans import common
 from nextbasket.sources import partitioned
@@ -25,24 +26,32 @@ EPOCHS = 50
 
 def activity_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-day x 30-bucket spend grid per customer active before the cutoff."""
-    tx = common.purchases(spark, data_dir)
+    tx = common.purchases_between(spark, data_dir, CUTOFF - dt.timedelta(days=DAYS), CUTOFF)
     return visits.activity_grid(tx, CUTOFF, DAYS, BUCKETS).withColumnRenamed("user_key", "customer_key")
 
 
+def _around_cutoffs(spark: SparkSession, data_dir: str, first: dt.datetime = CUTOFF) -> DataFrame:
+    """Purchases of all windows and horizons from the cutoff ``first`` to the latest one."""
+    return common.purchases_between(spark, data_dir, first - dt.timedelta(days=DAYS), CUTOFF + dt.timedelta(days=HORIZON_DAYS))
+
+
 def _examples(tx: DataFrame) -> DataFrame:
     return visits.visit_examples(tx, CUTOFF, DAYS, BUCKETS, HORIZON_DAYS, MIN_ACTIVE_DAYS)
 
 
 def visit_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Examples with segment, active days, return label, train/test side and grid."""
-    return _examples(common.purchases(spark, data_dir)).withColumnRenamed("user_key", "customer_key")
+    return _examples(_around_cutoffs(spark, data_dir)).withColumnRenamed("user_key", "customer_key")
 
 
 def binary_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.25) -> DataFrame:
     """Metrics per segment of the baseline score active_days / 28 (all splits)."""
-    ex = _examples(common.purchases(spark, data_dir))
-    scored = ex.select("segment", "label", (F.col("active_days") / F.lit(float(DAYS))).alias("score"))
-    return visits.binary_metrics(scored, threshold)
+    return visits.binary_metrics(_activity_scores(_examples(_around_cutoffs(spark, data_dir))), threshold)
+
+
+def _activity_scores(examples: DataFrame) -> DataFrame:
+    """The baseline that every model has to beat: the share of active days."""
+    return examples.select("segment", "label", (F.col("active_days") / F.lit(float(DAYS))).alias("score"))
 
 
 def _partition_examples(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -143,3 +152,34 @@ def visit_prediction_resume(spark: SparkSession, data_dir: str, out_dir: str | N
     except Exception:
         visit_prediction_job(spark, data_dir, out_dir)
     return resume(spark, out_dir)
+
+
+def visit_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_earlier: int = 10) -> DataFrame:
+    """Train on ``n_earlier`` earlier cutoffs, test on every customer of the latest one, compare with counting active days.
+
+    Cutoffs lie one window apart, so every purchase belongs to one window. Models and metrics are stored per segment;
+    a segment without test rows has no row.
+    """
+    out_dir = out_dir or run_folder(spark, "visit_backtest")
+    cutoffs = [CUTOFF - dt.timedelta(days=DAYS * i) for i in range(n_earlier + 1)]
+    tx = _around_cutoffs(spark, data_dir, cutoffs[-1])
+    examples = write_table(visits.visit_examples_at(tx, cutoffs, DAYS, BUCKETS, HORIZON_DAYS, MIN_ACTIVE_DAYS),
+                           f"{out_dir}/examples", partition_by=["segment"])
+    latest = F.col("cutoff") == local_time(CUTOFF)
+    scored = []
+    for segment in visits.SEGMENTS:
+        rows = examples.where(F.col("segment") == segment)
+        train, test = rows.where(~latest), rows.where(latest)
+        if not _has_both_labels(train):
+            scored.append(_constant_probability(train, test))
+            continue
+        model = _fit_segment(train)
+        model.write().overwrite().save(f"{out_dir}/models/{segment}")
+        scored.append(visits.probability(model, test))
+    tested = reduce(DataFrame.unionByName, scored).select("segment", "label", F.col("probability").alias("score"))
+    counts = examples.groupBy("segment").agg(
+        F.count_if(~latest).alias("n_train"), F.count_if(latest).alias("n_test"),
+        F.count_if(latest & (F.col("label") == 1.0)).alias("n_test_positive")).where("n_test > 0")
+    baseline = visits.rank_sum_auc(_activity_scores(examples.where(latest))).withColumnRenamed("auc", "baseline_auc")
+    metrics = counts.join(baseline, "segment").join(visits.rank_sum_auc(tested), "segment")
+    return write_table(metrics.withColumn("gap", F.col("auc") - F.col("baseline_auc")).coalesce(1), f"{out_dir}/metrics")

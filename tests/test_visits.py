@@ -55,3 +55,39 @@ def test_grid_reads_nothing_at_or_after_cutoff(spark):
     assert set(rows) == {"a"}
     grid = rows["a"]
     assert len(grid) == 840 and grid[27 * 30 + 3] == 2.0 and grid[3] == -1.5 and sum(grid) == 0.5
+
+
+def test_auc_counts_every_pair_of_exact_scores(spark):
+    # Scores that differ by less than a millionth still rank; many ranges share one segment.
+    rng = np.random.default_rng(5)
+    rows = [("a", float(rng.integers(0, 2)), 0.5 + int(rng.integers(0, 300)) * 1e-9) for _ in range(600)]
+    rows += [("b", 1.0, 0.1), ("b", 1.0, 0.2), ("c", 1.0, 0.3), ("c", 0.0, 0.3)]
+    found = {r.segment: r.auc for r in visits.rank_sum_auc(spark.createDataFrame(rows, "segment string, label double, score double")).collect()}
+    pos, neg = (np.array([s for g, l, s in rows if g == "a" and l == label]) for label in (1.0, 0.0))
+    wins = (pos[:, None] > neg).mean() + 0.5 * (pos[:, None] == neg).mean()
+    assert abs(found["a"] - wins) < 1e-12 and found["b"] is None and found["c"] == 0.5
+
+
+def test_examples_of_several_cutoffs_equal_those_of_each(spark, sf01):
+    import datetime as dt
+    cutoffs = [visit_jobs.CUTOFF - dt.timedelta(days=28 * i) for i in range(3)]
+    tx = visit_jobs.common.purchases(spark, sf01)
+    together = visits.visit_examples_at(tx, cutoffs).toPandas()
+    for cutoff in cutoffs:
+        alone = visits.visit_examples(tx, cutoff).toPandas().sort_values("user_key")
+        rows = together[together.cutoff == cutoff].sort_values("user_key")
+        for c in ["user_key", "segment", "active_days", "label"]:
+            assert rows[c].tolist() == alone[c].tolist()
+        assert np.array_equal(np.stack(rows.features), np.stack(alone.features))
+
+
+def test_backtest_is_close_to_counting_active_days(spark, sf01, tmp_path):
+    metrics = visit_jobs.visit_backtest(spark, sf01, str(tmp_path / "backtest")).toPandas()
+    print(metrics)
+    latest = visit_jobs.visit_examples(spark, sf01).toPandas()
+    for row in metrics.itertuples():
+        test = latest[latest.segment == row.segment]
+        assert (row.n_test, row.n_test_positive) == (len(test), (test.label == 1.0).sum()) and row.n_train > row.n_test
+        if min(row.n_test_positive, row.n_test - row.n_test_positive) >= 100:
+            assert row.gap >= -0.1
+    assert set(metrics.segment) == set(latest.segment)
