@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbasket.functions.hashing import seeded_hash_int, seeded_unit_hash
+from nextbasket.sources.storage import materialize
 
 HISTORY, TRUTH = "history", "truth"
 # Users whose statistics are broadcast; any other user has at most one row in so many.
@@ -26,6 +27,7 @@ def join_user_stats(tx: DataFrame, stats: DataFrame) -> DataFrame:
 
     The rows of the ``BUSIEST_USERS`` users with the most lines are not shuffled.
     """
+    stats = materialize(stats)
     busiest = F.broadcast(stats.orderBy(F.col("n_lines").desc(), "user_key").limit(BUSIEST_USERS))
     others = tx.join(busiest.select("user_key"), "user_key", "left_anti")
     return tx.join(busiest, "user_key").unionByName(others.join(stats, "user_key"))
@@ -165,7 +167,7 @@ def fold_of(h: Column, weights: list[float] | None, n: int) -> Column:
 
 def user_folds(users: DataFrame, n: int = 2, weights: list[float] | None = None,
                seed: int = 42) -> DataFrame:
-    """Assign each user (not each row) to one of n folds by a seeded hash.
+    """Assign each user to one of n folds by a seeded hash; all rows of a user get the same fold.
 
     Fold sizes only approximate the weights, and a fold may be empty.
     """

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nextbasket.operators import content
-from nextbasket.plans import common
+from nextbasket.operators import content, evaluation, splits
+from nextbasket.plans import common, naive_bayes
 from nextbasket.sources import csv_files, receipts
 from nextbasket.sources.storage import materialize, run_folder, write_table
 
@@ -126,3 +126,28 @@ def content_recommend_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     csv_files.write_recommendations(top.select("user_key", "item_key", "cosine", "rank"),
                                     f"{out_dir}/top_csv")
     return _recommend_out(top)
+
+
+def content_validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hide the last session of the test customers, recommend from their earlier baskets, measure k 1 to 10.
+
+    Hidden purchases count nowhere: neither in the baskets nor in the turnover that weighs the groups.
+    """
+    out_dir = out_dir or run_folder(spark, "content_validate_holdout")
+    _, test = naive_bayes.train_test(common.purchases(spark, data_dir))
+    split = materialize(splits.last_session_split(test, naive_bayes.MIN_SESSIONS_VALIDATE))
+    hidden, history = (split.where(F.col("side") == side) for side in (splits.TRUTH, splits.HISTORY))
+    known_turnover = turnover_of(spark, data_dir).join(
+        content.turnover(hidden).withColumnRenamed("turnover", "_hidden"), "item_key", "left") \
+        .select("item_key", (F.col("turnover") - F.coalesce("_hidden", F.lit(0))).alias("turnover"))
+    vectors = common.read_vectors(spark, data_dir)
+    weighted = content.normalize_weights(content.spend_tfidf(history, materialize(known_turnover)))
+    baskets = materialize(content.basket_vectors(weighted, vectors))
+    truth = hidden.select("user_key", "item_key").distinct()
+    # Every basket is compared with every vector, so all items that have one are predicted for somebody.
+    predicted = vectors.select("item_key") if not baskets.isEmpty() else truth.select("item_key")
+    universe = evaluation.item_universe(truth, predicted).first()["universe"]
+    metrics = evaluation.metrics_by_k(truth, content.recommend_by_cosine(baskets, vectors, 10), universe)
+    return write_table(metrics.select(
+        F.col("k").cast("int"), "n_users", "tp", "fp", "fn", "tn", "tn_std", "precision", "recall", "fpr", "fpr_std",
+        "global_precision", "global_recall", "global_fpr", "global_fpr_std").coalesce(1), f"{out_dir}/metrics")

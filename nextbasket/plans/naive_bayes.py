@@ -171,10 +171,9 @@ def holdout_evaluation(model, tx_test: DataFrame, universe: int,
 
 
 def train_test(tx: DataFrame, split: float = 0.1, seed: int = 42):
-    sides = splits.train_test_split(common.users_of(tx), split=split, seed=seed)
-    train = tx.join(sides.where(F.col("side") == "train").select("user_key"), "user_key", "left_semi")
-    test = tx.join(sides.where(F.col("side") == "test").select("user_key"), "user_key", "left_semi")
-    return train, test
+    """Rows of the training and of the test customers; a row's side follows from its own key, without a join."""
+    sides = splits.train_test_split(tx, split=split, seed=seed)
+    return sides.where(F.col("side") == "train").drop("side"), sides.where(F.col("side") == "test").drop("side")
 
 
 METRIC_COLUMNS = ["k", "tp", "fp", "fn", "tn", "tn_std", "precision", "recall", "fpr",
@@ -197,8 +196,7 @@ def nb_cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5, seed
     tx = common.purchases(spark, data_dir)
     catalog = common.catalog(tx)
     n_catalog = catalog.count()
-    folds = splits.user_folds(common.users_of(tx), n=n_folds, seed=seed)
-    tx_folds = materialize(tx.join(folds, "user_key"))
+    tx_folds = splits.user_folds(tx, n=n_folds, seed=seed)
     results = []
     for f in range(n_folds):
         train = tx_folds.where(F.col("fold") != f).drop("fold")

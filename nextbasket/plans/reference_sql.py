@@ -47,7 +47,7 @@ QUERIES = [
     "spend_tfidf", "normalize_weights", "basket_vectors", "content_recommend", "similar_items",
     "item_one_hot", "content_one_hot_recommend", "als_score_all", "als_top_n",
     "activity_grid", "visit_examples", "binary_metrics", "nb_model_roundtrip", "scan_partition",
-    "nb_recommend_top5", "score_loss",
+    "nb_recommend_top5", "score_loss", "content_validate_holdout",
 ]
 
 

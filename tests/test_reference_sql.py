@@ -47,6 +47,7 @@ JOBS = {
     "normalize_weights": (content.normalize_weights, ["customer_key", "group_id"]),
     "basket_vectors": (content.basket_vectors, ["customer_key"]),
     "content_recommend": (content.content_recommend, ["customer_key", "rank"]),
+    "content_validate_holdout": (content.content_validate_holdout, ["k"]),
     "similar_items": (content.similar_items, ["group_id", "rank"]),
     "item_one_hot": (content.item_one_hot, ["group_id"]),
     "content_one_hot_recommend": (content.content_one_hot_recommend, ["customer_key", "rank"]),
