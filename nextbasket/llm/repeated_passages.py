@@ -144,21 +144,47 @@ def _outward(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a sorted partition, the rows whose window a neighbour has too, and the first and the last row."""
-    waiting, before = None, None
+    """Of a sorted partition, the rows whose window a neighbour has too, and the first and the last row.
+
+    Each row names the first row of its window in this partition; ``last``
+    marks the partition's last row, whose window may go on in the next one.
+    """
+    waiting, before, origin = None, None, None
     for batch in batches:
         table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
         if not len(table):
             continue
-        window = table.column("window").to_numpy()
+        window, doc_id, word = (table.column(c).to_numpy() for c in ("window", "doc_id", "word"))
         same = window[1:] == window[:-1]
+        at = np.maximum.accumulate(np.where(np.r_[True, ~same], np.arange(len(window)), 0))
+        first_doc, first_word = doc_id[at], word[at]
+        if origin is not None:
+            first_doc[at == 0], first_word[at == 0] = origin
+        origin = first_doc[-1], first_word[-1]
         keep = np.r_[before is None or before == window[0], same]
         keep[:-1] |= same
-        yield from table.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
+        named = table.append_column("first_doc", pa.array(first_doc)).append_column("first_word", pa.array(first_word)) \
+            .append_column("last", pa.array(np.zeros(len(window), bool)))
+        yield from named.slice(0, len(table) - 1).filter(pa.array(keep[:-1])).to_batches()
         before = window[-2] if len(window) > 1 else before
         waiting = table.slice(len(table) - 1).to_batches()[0]
     if waiting is not None:
-        yield waiting
+        end = [pa.array([origin[0]], pa.int64()), pa.array([origin[1]], pa.int32()), pa.array([True])]
+        yield pa.RecordBatch.from_arrays(waiting.columns + end, waiting.schema.names + ["first_doc", "first_word", "last"])
+
+
+def _with_first(equal: DataFrame) -> DataFrame:
+    """The rows of :func:`_repeated` that an earlier document has too, with the window's ``first`` place.
+
+    Only windows that end a partition can have begun in an earlier one. They are
+    at most as many as partitions, so no row moves, however many share a window.
+    """
+    crossing = equal.where("last").groupBy("window").agg(F.min(F.struct("first_doc", "first_word")).alias("_before"))
+    here = F.struct("first_doc", "first_word")
+    first = F.least(here, F.coalesce("_before", here))
+    return equal.join(F.broadcast(crossing), "window", "left") \
+        .withColumn("first", first.cast("struct<doc_id: bigint, word: int>")) \
+        .where("doc_id > first.doc_id").select("doc_id", "word", "start", "end", "first")
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -166,8 +192,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text``; other columns are ignored. Returns one row
     for each passage to remove: ``(doc_id, start, end, first_doc_ids)`` with the
-    passage's first byte, the byte after its last, and the documents that keep
-    it. Texts under 20 words, empty and null texts and rows without a doc_id
+    passage's first byte, the byte after its last, and the documents in which
+    its parts come first. Texts under 20 words, empty and null texts and rows without a doc_id
     have no passages; rows that repeat a doc_id are one document. Repeats
     within one document are left alone.
     """
@@ -175,11 +201,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place = "doc_id long, word int, start int, end int, window long"
     # Ranges of (window, doc_id) deal a passage that very many documents share to several tasks.
     equal = stored(texts.mapInArrow(_placed, place).repartitionByRange("window", "doc_id", "word")
-                   .sortWithinPartitions("window", "doc_id", "word").mapInArrow(_repeated, place), "equal")
-    firsts = equal.groupBy("window").agg(F.min(F.struct("doc_id", "word")).alias("first"), F.max("doc_id").alias("_last")) \
-        .where("first.doc_id < _last")
-    repeats = equal.join(firsts, "window").where("doc_id > first.doc_id").select("doc_id", "word", "start", "end", "first")
-    return _merged(_extended(texts, stored(_joined_windows(repeats), "joined")).union(_similar_paragraphs(texts)))
+                   .sortWithinPartitions("window", "doc_id", "word")
+                   .mapInArrow(_repeated, f"{place}, first_doc long, first_word int, last boolean"), "equal")
+    return _merged(_extended(texts, stored(_joined_windows(_with_first(equal)), "joined")).union(_similar_paragraphs(texts)))
 
 
 def _similar_paragraphs(texts: DataFrame) -> DataFrame:

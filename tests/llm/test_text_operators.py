@@ -86,6 +86,16 @@ def test_edited_copies_without_their_original_stay_together(spark, monkeypatch,
     assert [r.component_id for r in found] == group
 
 
+def test_passage_of_very_many_documents_keeps_its_first_place(spark):
+    # One passage fills most of the table, so its windows go on over several partitions.
+    passage = _words(3, 60)
+    texts = [f"{_words(100 + i, 25)} {passage} {_words(900 + i, 25)}" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert sorted(r.doc_id for r in found) == list(range(1, 500))
+    assert all(r.first_doc_ids[0] == 0 and texts[r.doc_id].encode()[r.start:r.end].decode().strip() == passage for r in found)
+
+
 def test_shared_passage_is_cut_from_the_later_text_only(spark):
     passage = _words(3, 55)
     texts = [f"{_words(4, 80)} {passage} {_words(5, 40)}", f"{_words(6, 33)} {passage} {_words(7, 90)}", _words(8, 200), *ODD_TEXTS]
