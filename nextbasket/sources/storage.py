@@ -51,17 +51,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared folder.
+    """Compute ``df`` once, keep its rows in the shared folder and return a DataFrame that reads them.
 
-    The rows are cached while the checkpoint is written, so they are computed
-    once rather than once for the count and again for the files.
+    The rows are stored as Parquet: packed by column, they take a small part of
+    the space of an RDD checkpoint, and later steps read only the columns they use.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = run_folder(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
