@@ -23,16 +23,16 @@ term is ``ln(n_i / N)``; its log score is returned unnormalized.
 Fitting costs one co-occurrence aggregation: each example user's last-session
 items meet their history items, at most |catalog|^2 pairs per user however
 many lines the user has, and ``groupBy(target, feature).count()`` combines
-them map-side. Scoring joins each user's features with the broadcast weight
-grid and sums per (user, target).
+them map-side. Scoring gathers each user's features in one row and multiplies
+blocks of users with the weight grid, so only the features are shuffled.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +41,11 @@ from nextbasket.operators.bounded import checked_size
 from nextbasket.sources.storage import materialize
 
 MAX_CATALOG = 20_000
-# Weight grids up to this many doubles (about 32 MB) are scored as broadcast
-# per-feature weight arrays; larger ones as a shuffle join of (feature, target) rows.
+# Weight grids up to this many doubles (about 32 MB) are held whole by every task
+# that scores; larger ones are met by a shuffle join of (feature, target) rows.
 MAX_DENSE_WEIGHTS = 4_000_000
+# Scores that one task works out, so that sorting them afterwards fits in its memory.
+TASK_SCORES = 2_000_000
 BIAS_FEATURE = -1
 ALWAYS, NEVER, NORMAL = 1, -1, 0
 
@@ -140,20 +142,34 @@ def fit_output(model: NaiveBayesModel) -> DataFrame:
     return model.weights.join(bias, "target_id")
 
 
-def _dense_sums(feats: DataFrame, table: DataFrame) -> DataFrame:
-    """Per user, the sum over their features of each feature's weight column.
+def _weight_grid(table: DataFrame, n_targets: int) -> np.ndarray:
+    """Weights by feature and target id; the last row is that of ``BIAS_FEATURE``."""
+    grid = np.zeros((n_targets + 1, n_targets))
+    rows = table.select("feature_id", "target_id", "weight").toArrow()
+    feature, target, weight = (column.to_numpy() for column in rows.columns)
+    grid[feature, target] = weight
+    return grid
 
-    Each feature's weights for all targets (in target id order) form one
-    array; the broadcast array table meets the user's features and
-    ``Summarizer`` adds the arrays per user on the JVM with map-side
-    combine, instead of one joined row per (user, feature, target).
+
+def _dense_sums(feats: DataFrame, table: DataFrame, n_targets: int) -> DataFrame:
+    """Per user, the sum over their features of each feature's weights for all targets.
+
+    The rows stay partitioned by user, so ranking them needs no further shuffle.
     """
-    cols = table.groupBy("feature_id").agg(
-        F.array_sort(F.collect_list(F.struct("target_id", "weight"))).alias("_c"))
-    cols = cols.select("feature_id", F.transform("_c", lambda s: s["weight"]).alias("_col"))
-    summed = feats.join(F.broadcast(cols), "feature_id").groupBy("user_key").agg(
-        Summarizer.sum(array_to_vector("_col")).alias("_v"))
-    return summed.select("user_key", F.posexplode(vector_to_array("_v")).alias("target_id", "_z"))
+    grid = _weight_grid(table, n_targets)
+
+    def add_up(features: pd.Series) -> pd.Series:
+        counts = np.zeros((len(features), len(grid)))
+        lengths = features.str.len().to_numpy(dtype=np.int64)
+        if len(features):
+            np.add.at(counts, (np.repeat(np.arange(len(features)), lengths), np.concatenate(features.to_numpy())), 1.0)
+        return pd.Series(list(counts @ grid), dtype=object)
+
+    n_users = feats.where(F.col("feature_id") == BIAS_FEATURE).count()
+    tasks = max(n_users * n_targets // TASK_SCORES + 1, feats.sparkSession.sparkContext.defaultParallelism)
+    rows = feats.repartition(tasks, "user_key").groupBy("user_key").agg(F.collect_list("feature_id").alias("_f"))
+    sums = rows.select("user_key", F.pandas_udf(add_up, "array<double>")("_f").alias("_v"))
+    return sums.select("user_key", F.posexplode("_v").alias("target_id", "_z"))
 
 
 def score(model: NaiveBayesModel, users: DataFrame, features: DataFrame) -> DataFrame:
@@ -176,7 +192,7 @@ def score(model: NaiveBayesModel, users: DataFrame, features: DataFrame) -> Data
     table = model.weights.select("feature_id", "target_id", "weight").unionByName(bias_rows)
     n_targets = checked_size(model.targets, MAX_CATALOG, "Naive Bayes catalog")
     if n_targets * (n_targets + 1) <= MAX_DENSE_WEIGHTS:
-        sums = _dense_sums(feats, table)
+        sums = _dense_sums(feats, table, n_targets)
     else:
         sums = feats.join(table, "feature_id") \
             .groupBy("user_key", "target_id").agg(F.sum("weight").alias("_z"))
