@@ -46,3 +46,34 @@ def test_als_shuffle_join_path_matches_broadcast_path(spark, sf001, monkeypatch)
     b = {r.key: r.factors for r in items_s.collect()}
     assert a.keys() == b.keys()
     assert all(abs(x - y) < 1e-9 for key in a for x, y in zip(a[key], b[key]))
+
+
+def test_stored_rows_take_little_space(spark, tmp_path):
+    from nextbasket.sources.storage import OUTPUT_CONF, materialize
+    spark.conf.set(OUTPUT_CONF, str(tmp_path))
+    try:
+        rows = materialize(spark.range(100_000).selectExpr("id % 10 AS item_key", "'customer' AS user_key"))
+    finally:
+        spark.conf.unset(OUTPUT_CONF)
+    assert rows.count() == 100_000
+    assert 0 < sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 200_000
+
+
+def test_scores_are_not_shuffled_again_to_be_filtered_and_ranked(spark, sf001):
+    from nextbasket.plans import naive_bayes as nb_jobs
+    tx = common.purchases(spark, sf001)
+    top = nb_jobs.recommend(nb_jobs.fit_model(tx, common.catalog(tx)), tx, 3, exclude_seen=True)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    after_scoring = plan[:plan.index("posexplode")].count("Exchange hashpartitioning")
+    seen = 2  # the items a customer has bought, gathered by customer on their own side of the join
+    assert after_scoring <= seen and "hashpartitioning(user_key#" in plan
+
+
+def test_top_skus_are_found_without_scoring_every_pair(spark, sf001, monkeypatch):
+    from nextbasket.operators import factorization as mf
+    from nextbasket.plans import factorization as mf_jobs
+    monkeypatch.setattr(mf_jobs, "ITERATIONS", 1)
+    monkeypatch.setattr(mf, "score_all", None)
+    top = mf_jobs.als_recommend_top10(spark, sf001)
+    customers = mf_jobs.common.sku_transactions(spark, sf001).select("user_key").distinct().count()
+    assert top.count() == 10 * customers
