@@ -20,6 +20,8 @@ MAX_INT_ID = 2**31 - 1
 
 # Up to this many keys are numbered in a single task; larger tables in parallel.
 SMALL_DICTIONARY = 100_000
+# A user dictionary of this size takes about 50 MB in memory.
+BROADCAST_USERS = 500_000
 
 
 def dense_index(df: DataFrame, order_cols: list[str], id_col: str,
@@ -83,11 +85,13 @@ def item_dictionary(tx: DataFrame) -> DataFrame:
 def encode(tx: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Replace raw keys by ids; other columns are kept, no row is added or lost.
 
-    The item dictionary is catalog-sized and broadcast after a size check;
-    the user dictionary grows with the data and is shuffle-joined (adaptive
-    execution splits the partition of a very active user).
+    The item dictionary is catalog-sized and broadcast after a size check.
+    The user dictionary grows with the data: up to ``BROADCAST_USERS`` it is
+    broadcast too, which leaves the transactions where they are, and beyond
+    that it is shuffle-joined (adaptive execution splits the partition of a
+    very active user).
     """
-    joined = tx.join(users, "user_key", "inner").join(sized_broadcast(items), "item_key", "inner")
+    joined = tx.join(sized_broadcast(users, BROADCAST_USERS), "user_key", "inner").join(sized_broadcast(items), "item_key", "inner")
     rest = [c for c in tx.columns if c not in ("user_key", "item_key")]
     return joined.select("user_id", "item_id", *rest)
 
