@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nextbasket.functions.ranking_keys import SCORE_DECIMALS
 from nextbasket.operators import backtest, encoding, evaluation, features, naive_bayes, ranking, sparse_bayes, splits
+from nextbasket.operators.bounded import sized_broadcast
 from nextbasket.plans import common
 from nextbasket.sources import csv_files
 from nextbasket.sources.storage import materialize, run_folder, write_table
@@ -151,22 +152,30 @@ def decode_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         "customer_key", "group_id", "group_code", "score", F.col("rank").cast("int"))
 
 
-def holdout_evaluation(model, tx_test: DataFrame, universe: int,
+def hidden_sessions(tx: DataFrame) -> DataFrame:
+    """The last session and the earlier ones of every user who can be tested, summed per item and stored once."""
+    return materialize(splits.session_holdout(tx, MIN_SESSIONS_VALIDATE).select("user_key", "item_key", "side", "amount"))
+
+
+def score_hidden(model, split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(truth, scores)`` of the users of :func:`hidden_sessions`, scored from their earlier sessions."""
+    truth = split.where(F.col("side") == splits.TRUTH).select("user_key", "item_key")
+    history = split.where(F.col("side") == splits.HISTORY)
+    return truth, naive_bayes.score(model, split.select("user_key").distinct(), features.net_bought(history))
+
+
+def holdout_evaluation(model, split: DataFrame, universe: int,
                        ks: list[int] | None = None, tie_keys: DataFrame | None = None) -> DataFrame:
-    """Hide each test user's last session, score from the earlier ones, measure.
+    """Score the users of :func:`hidden_sessions` from their earlier sessions and measure against the last.
 
     ``tie_keys``: ``(item_key, _raw)`` when ranking ties must follow another
     key than ``item_key`` (the raw key of an encoded item).
     """
-    split = splits.last_session_split(tx_test, MIN_SESSIONS_VALIDATE)
-    truth = split.where(F.col("side") == splits.TRUTH).select("user_key", "item_key").distinct()
-    history = split.where(F.col("side") == splits.HISTORY)
-    users = split.select("user_key").distinct()
-    scored = naive_bayes.score(model, users, features.net_bought(history))
+    truth, scored = score_hidden(model, split)
     if tie_keys is None:
         ranked = ranked_scores(scored)
     else:
-        ranked = ranking.rank_within(scored.join(tie_keys, "item_key"), "user_key", "sort_key", "_raw")
+        ranked = ranking.rank_within(scored.join(F.broadcast(tie_keys), "item_key"), "user_key", "sort_key", "_raw")
     return evaluation.metrics_by_k(truth, ranked, universe, ks)
 
 
@@ -186,25 +195,32 @@ def nb_validate_holdout(spark: SparkSession, data_dir: str, out_dir: str | None
     catalog = common.catalog(tx)
     train, test = train_test(tx)
     model = fit_model(train, catalog)
-    metrics = holdout_evaluation(model, test, catalog.count()).select(*METRIC_COLUMNS)
+    metrics = holdout_evaluation(model, hidden_sessions(test), catalog.count()).select(*METRIC_COLUMNS)
     out_dir = out_dir or run_folder(spark, "nb_validate_holdout")
     return write_table(metrics.coalesce(1), f"{out_dir}/metrics")
 
 
 def nb_cross_validate(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = 42) -> DataFrame:
-    """Five customer folds: fit on four, validate on the fifth, for k 1..10."""
+    """Five customer folds: fit on four, validate on the fifth, for k 1..10.
+
+    What a customer adds to a fit or a validation does not depend on the fold,
+    so both are worked out once for all folds.
+    """
     tx = common.purchases(spark, data_dir)
     catalog = common.catalog(tx)
     n_catalog = catalog.count()
-    tx_folds = splits.user_folds(tx, n=n_folds, seed=seed)
-    results = []
-    for f in range(n_folds):
-        train = tx_folds.where(F.col("fold") != f).drop("fold")
-        test = tx_folds.where(F.col("fold") == f).drop("fold")
-        model = fit_model(train, catalog)
-        metrics = holdout_evaluation(model, test, n_catalog)
-        results.append(metrics.select(F.lit(f).alias("fold"), "k", "precision", "recall",
-                                      "global_precision", "global_recall", "n_users"))
+    sets = splits.user_folds(materialize(features.next_session_sets(tx, MIN_SESSIONS_FIT)), n=n_folds, seed=seed)
+    tests = splits.user_folds(hidden_sessions(tx), n=n_folds, seed=seed)
+
+    def validate(f: int) -> DataFrame:
+        model = naive_bayes.fit(sets.where(F.col("fold") != f).drop("fold"), catalog).materialize()
+        metrics = holdout_evaluation(model, tests.where(F.col("fold") == f).drop("fold"), n_catalog)
+        return materialize(metrics.select(F.lit(f).alias("fold"), "k", "precision", "recall",
+                                          "global_precision", "global_recall", "n_users"))
+
+    # Folds do not depend on each other; a few are fitted at once.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        results = list(pool.map(validate, range(n_folds)))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -264,11 +280,7 @@ def score_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = common.catalog(tx)
     train, test = train_test(tx)
     model = fit_model(train, catalog)
-    split = splits.last_session_split(test, MIN_SESSIONS_VALIDATE)
-    truth = split.where(F.col("side") == splits.TRUTH).select("user_key", "item_key")
-    history = split.where(F.col("side") == splits.HISTORY)
-    users = split.select("user_key").distinct()
-    scored = naive_bayes.score(model, users, features.net_bought(history))
+    truth, scored = score_hidden(model, hidden_sessions(test))
     return evaluation.score_loss(scored, truth)
 
 
@@ -293,7 +305,7 @@ def nb_recommend_top5(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw_items = F.broadcast(items.select(F.col("item_id").alias("item_key"), F.col("item_key").alias("_raw")))
     train, test = train_test_by_key(tx, users, split, seed)
     model = fit_model(train, catalog)
-    metrics = holdout_evaluation(model, test, items.count(), tie_keys=raw_items).select(*METRIC_COLUMNS)
+    metrics = holdout_evaluation(model, hidden_sessions(test), items.count(), tie_keys=raw_items).select(*METRIC_COLUMNS)
     write_table(metrics.coalesce(1), f"{out_dir}/metrics")
     scored = score_users(model, tx).join(raw_items, "item_key")
     top = ranking.rank_within(scored, "user_key", "sort_key", "_raw", k=k)
@@ -310,6 +322,5 @@ def train_test_by_key(tx: DataFrame, users: DataFrame, split: float, seed: int):
     """Split encoded transactions by the seeded hash of the raw customer key."""
     sides = splits.train_test_split(users, split=split, seed=seed) \
         .select(F.col("user_id").alias("user_key"), "side")
-    train = tx.join(sides.where(F.col("side") == "train").select("user_key"), "user_key", "left_semi")
-    test = tx.join(sides.where(F.col("side") == "test").select("user_key"), "user_key", "left_semi")
-    return train, test
+    sided = tx.join(sized_broadcast(sides, encoding.BROADCAST_USERS), "user_key")
+    return tuple(sided.where(F.col("side") == side).drop("side") for side in ("train", "test"))
