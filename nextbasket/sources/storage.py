@@ -8,11 +8,26 @@ folder (``spark.checkpoint.dir``), which a cluster points at shared storage.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "nextbasket.output.dir"
+# Settings while rows are stored. They are read from their files from then on, so the
+# shuffles behind them would only fill the disks; and Python functions get long texts
+# in small batches, of which executors hold several copies.
+WRITE_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+# For each session with writes under way, their number and its own values of these settings.
+_writes: WeakKeyDictionary[SparkSession, tuple[int, dict[str, str | None]]] = WeakKeyDictionary()
+_lock = threading.Lock()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,6 +65,28 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def storing(spark: SparkSession) -> Iterator[None]:
+    """Set ``WRITE_CONF`` inside; the session's own values come back after the last of several writes at once."""
+    with _lock:
+        n, before = _writes.get(spark, (0, {}))
+        if not n:
+            before = {key: spark.conf.get(key, None) for key in WRITE_CONF}
+            for key, value in WRITE_CONF.items():
+                spark.conf.set(key, value)
+        _writes[spark] = n + 1, before
+    try:
+        yield
+    finally:
+        with _lock:
+            n, before = _writes.pop(spark)
+            if n > 1:
+                _writes[spark] = n - 1, before
+            else:
+                for key, value in before.items():
+                    spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, keep its rows in the shared folder and return a DataFrame that reads them.
 
@@ -57,7 +94,8 @@ def materialize(df: DataFrame) -> DataFrame:
     the space of an RDD checkpoint, and later steps read only the columns they use.
     """
     path = run_folder(df.sparkSession, "rows")
-    df.write.parquet(path)
+    with storing(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -67,5 +105,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with storing(df.sparkSession):
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
