@@ -9,7 +9,7 @@ from nextbasket.operators import naive_bayes
 from nextbasket.plans import common
 from nextbasket.plans import naive_bayes as nb_jobs
 from nextbasket.sources import partitioned, receipts
-from nextbasket.sources.storage import run_folder
+from nextbasket.sources.storage import run_folder, write_table
 
 
 def carded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,12 @@ def nb_model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None =
                        k: int = 5) -> DataFrame:
     """Fit, store the model as tables, reload it in a new session and score the top k."""
     out_dir = out_dir or run_folder(spark, "nb_model_roundtrip")
-    tx = common.purchases(spark, data_dir)
+    tx = write_table(receipts.to_transactions(common.clean(spark, data_dir)), f"{out_dir}/purchases")
     model = nb_jobs.fit_model(tx, common.catalog(tx))
     naive_bayes.save(model, f"{out_dir}/model")
     fresh = spark.newSession()
     reloaded = naive_bayes.load(fresh, f"{out_dir}/model")
-    tx_fresh = common.purchases(fresh, data_dir)
+    tx_fresh = fresh.read.parquet(f"{out_dir}/purchases")
     top = nb_jobs.ranked_scores(nb_jobs.score_users(reloaded, tx_fresh), k)
     return common.as_customer_group(top).select(
         "customer_key", F.col("rank").cast("int"), "group_id", F.round("score", 6).alias("score"))
