@@ -34,19 +34,23 @@ def month_starts(tx: DataFrame) -> list[date]:
 def monthly_states(tx: DataFrame, months: list[date], min_sessions: int = 3) -> MonthlyStates:
     """States of ``tx (user_key, item_key, ts, amount)`` at the start of each of ``months``, at most a few dozen."""
     starts = [(m, F.lit(datetime(m.year, m.month, 1)).cast("timestamp_ntz")) for m in months]
-    month = F.trunc("ts", "month")
-    sessions = tx.groupBy("user_key", "ts").agg(F.lit(1).alias("_one"))
+    # A month of a user's sessions is one short row, and only these meet to give what was known at each start.
+    sessions = tx.groupBy("user_key", "ts").agg(F.lit(1).alias("_one")).groupBy("user_key", F.trunc("ts", "month").alias("_month")) \
+        .agg(F.count("*").alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     known = F.array(*(F.struct(
-        F.lit(m).alias("month"), F.count_if(F.col("ts") < start).alias("n"), F.max(F.when(F.col("ts") < start, F.col("ts"))).alias("last"),
-        F.min(F.when((F.col("ts") >= start) & (month == F.lit(m)), F.col("ts"))).alias("next")) for m, start in starts))
-    users = sessions.groupBy("user_key").agg(known.alias("_k")).select("user_key", F.explode("_k").alias("_k")).select("user_key", "_k.*").where("n > 0")
+        F.lit(m).alias("month"), F.sum(F.when(F.col("_month") < F.lit(m), F.col("_n"))).alias("n"),
+        F.max(F.when(F.col("_month") < F.lit(m), F.col("_last"))).alias("last"),
+        F.min(F.when(F.col("_month") == F.lit(m), F.col("_first"))).alias("next")) for m in months))
+    users = sessions.repartition("user_key").groupBy("user_key").agg(known.alias("_k")) \
+        .select("user_key", F.explode("_k").alias("_k")).select("user_key", "_k.*").where("n > 0")
     # Sums per session and item meet the few sessions that end or begin a month's view of a user.
     baskets = tx.groupBy("user_key", "ts", "item_key").agg(F.sum("amount").alias("amount"))
     last = baskets.join(users.select("user_key", F.col("last").alias("ts"), "month", (F.col("n") > min_sessions).alias("is_example")), ["user_key", "ts"]) \
         .select("month", "user_key", "item_key", F.col("amount").alias("_last"))
     before = F.array(*(F.struct(F.lit(m).alias("month"), F.count_if(F.col("ts") < start).alias("n"),
                                 F.sum(F.when(F.col("ts") < start, F.col("amount"))).alias("sum")) for m, start in starts))
-    sums = tx.groupBy("user_key", "item_key").agg(before.alias("_b")).select("user_key", "item_key", F.explode("_b").alias("_b")) \
+    # The transactions are shuffled, not their sums for every month, which take far more space.
+    sums = tx.repartition("user_key", "item_key").groupBy("user_key", "item_key").agg(before.alias("_b")).select("user_key", "item_key", F.explode("_b").alias("_b")) \
         .where("_b.n > 0").select("_b.month", "user_key", "item_key", F.col("_b.sum").alias("_sum"))
     examples = users.select("month", "user_key", (F.col("n") > min_sessions).alias("is_example"))
     in_last = F.coalesce("_last", F.lit(0))
