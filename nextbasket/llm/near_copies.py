@@ -29,6 +29,7 @@ from nextbasket.llm.words import keys, mix, shingle_hashes, text_blocks, word_ha
 # 32 bands of eight rows find 99.7% of the pairs at similarity 0.8 and nearly all at 0.85.
 BINS, ROWS = 256, 8
 # Shingles of the members that one block of a bucket holds; a task compares two blocks.
+# Full sets leave a task in batches of as many.
 BLOCK_SHINGLES = 1 << 18
 
 
@@ -82,7 +83,7 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, found in _sets(batch):
             rows.append((row, found.view(np.int64)))
             size += len(found)
-            if size > 1_000_000 or row == len(batch) - 1:
+            if size > BLOCK_SHINGLES or row == len(batch) - 1:
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array([r for r, _ in rows])), pa.array([s for _, s in rows], pa.list_(pa.int64()))],
                     ["doc_id", "shingles"])
