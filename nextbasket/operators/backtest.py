@@ -8,6 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nextbasket.operators.bounded import sized_broadcast
+from nextbasket.operators.encoding import BROADCAST_USERS
+from nextbasket.sources.storage import materialize
+
 
 @dataclass(frozen=True)
 class MonthlyStates:
@@ -41,22 +45,26 @@ def monthly_states(tx: DataFrame, months: list[date], min_sessions: int = 3) ->
         F.lit(m).alias("month"), F.sum(F.when(F.col("_month") < F.lit(m), F.col("_n"))).alias("n"),
         F.max(F.when(F.col("_month") < F.lit(m), F.col("_last"))).alias("last"),
         F.min(F.when(F.col("_month") == F.lit(m), F.col("_first"))).alias("next")) for m in months))
-    users = sessions.repartition("user_key").groupBy("user_key").agg(known.alias("_k")) \
-        .select("user_key", F.explode("_k").alias("_k")).select("user_key", "_k.*").where("n > 0")
+    users = materialize(sessions.repartition("user_key").groupBy("user_key").agg(known.alias("_k"))
+                        .select("user_key", F.explode("_k").alias("_k")).select("user_key", "_k.*").where("n > 0"))
     # Sums per session and item meet the few sessions that end or begin a month's view of a user.
     baskets = tx.groupBy("user_key", "ts", "item_key").agg(F.sum("amount").alias("amount"))
-    last = baskets.join(users.select("user_key", F.col("last").alias("ts"), "month", (F.col("n") > min_sessions).alias("is_example")), ["user_key", "ts"]) \
-        .select("month", "user_key", "item_key", F.col("amount").alias("_last"))
-    before = F.array(*(F.struct(F.lit(m).alias("month"), F.count_if(F.col("ts") < start).alias("n"),
-                                F.sum(F.when(F.col("ts") < start, F.col("amount"))).alias("sum")) for m, start in starts))
-    # The transactions are shuffled, not their sums for every month, which take far more space.
-    sums = tx.repartition("user_key", "item_key").groupBy("user_key", "item_key").agg(before.alias("_b")).select("user_key", "item_key", F.explode("_b").alias("_b")) \
-        .where("_b.n > 0").select("_b.month", "user_key", "item_key", F.col("_b.sum").alias("_sum"))
-    examples = users.select("month", "user_key", (F.col("n") > min_sessions).alias("is_example"))
-    in_last = F.coalesce("_last", F.lit(0))
-    items = sums.join(last, ["month", "user_key", "item_key"], "left").join(examples, ["month", "user_key"]).select(
-        "month", "user_key", "item_key", "is_example", (F.col("_sum") != 0).alias("bought"),
-        (F.col("is_example") & (F.col("_sum") - in_last != 0)).alias("in_history"), (F.col("is_example") & (in_last != 0)).alias("in_last"))
+    last = baskets.join(users.select("user_key", F.col("last").alias("ts"), "month"), ["user_key", "ts"])
+    # The last sessions' sums join the transactions as further rows. These are shuffled once, as they
+    # are; a row for every month, which takes far more space, is only made where it is written.
+    rows = tx.select("user_key", "item_key", "ts", "amount", F.lit(None).cast("date").alias("_ends")).union(
+        last.select("user_key", "item_key", F.lit(None).cast(tx.schema["ts"].dataType), "amount", "month"))
+    before = F.array(*(F.struct(
+        F.lit(m).alias("month"), F.count_if(F.col("ts") < start).alias("n"), F.sum(F.when(F.col("ts") < start, F.col("amount"))).alias("sum"),
+        F.sum(F.when(F.col("_ends") == F.lit(m), F.col("amount"))).alias("last")) for m, start in starts))
+    sums = rows.repartition("user_key", "item_key").groupBy("user_key", "item_key").agg(before.alias("_b")) \
+        .select("user_key", "item_key", F.explode("_b").alias("_b")).select("user_key", "item_key", "_b.*").where("n > 0")
+    # Sessions only add up, so a user is an example in every month from the first one on.
+    examples = users.groupBy("user_key").agg(F.min(F.when(F.col("n") > min_sessions, F.col("month"))).alias("_from"))
+    is_example, in_last = F.coalesce(F.col("month") >= F.col("_from"), F.lit(False)), F.coalesce("last", F.lit(0))
+    items = sums.join(sized_broadcast(examples, BROADCAST_USERS), "user_key").select(
+        "month", "user_key", "item_key", is_example.alias("is_example"), (F.col("sum") != 0).alias("bought"),
+        (is_example & (F.col("sum") - in_last != 0)).alias("in_history"), (is_example & (in_last != 0)).alias("in_last"))
     truth = baskets.join(users.where("next IS NOT NULL").select("month", "user_key", F.col("next").alias("ts")), ["user_key", "ts"]) \
         .select("month", "user_key", "item_key")
     return MonthlyStates(items, truth)
