@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbasket.operators.bounded import sized_broadcast
+from nextbasket.sources.storage import materialize
 
 RECEIPT_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -39,6 +40,10 @@ CLEAN_COLUMNS = ["line_id", "receipt_id", "store_id", "customer_key", "sku_id",
 # Quarantine reasons, checked in this order; the first that applies is kept.
 QUARANTINE_REASONS = ["null_key", "null_sku", "null_ts", "unknown_sku", "no_group"]
 
+# Bits of the map that tells which lines may be repeated: 4 MB, however many
+# lines there are. A fuller map only lets more lines be compared.
+SLOTS = 1 << 25
+
 
 def zero_amount() -> Column:
     """0.00 as the amount type, the value of a missing amount."""
@@ -51,8 +56,21 @@ def read_receipt_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Count each line_id once; repeats are exact copies of the whole row."""
-    return lines.dropDuplicates(["line_id"])
+    """Count each line_id once; repeats are exact copies of the whole row.
+
+    Few lines are delivered twice, so only those that may be are shuffled. The
+    others stay next to the rest of their receipt, where they take little
+    space and are summed before they travel.
+    """
+    slot = F.pmod(F.xxhash64("line_id"), F.lit(SLOTS))
+    repeated = lines.groupBy("line_id").count().where("count > 1").select(slot.alias("_slot"))
+    marks = materialize(repeated.groupBy(F.expr("_slot div 64").alias("_word"))
+                        .agg(F.expr("bit_or(shiftleft(1L, cast(_slot % 64 AS int)))").alias("_bits")))
+    marked = lines.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")) \
+        .join(F.broadcast(marks), "_word", "left") \
+        .withColumn("_may_repeat", F.expr("coalesce(getbit(_bits, cast(_slot % 64 AS int)) = 1, false)"))
+    once, others = (marked.where(which).select(lines.columns) for which in ("NOT _may_repeat", "_may_repeat"))
+    return once.unionByName(others.dropDuplicates(["line_id"]))
 
 
 def quarantine_reason(known_sku: Column, require_customer: bool = True) -> Column:

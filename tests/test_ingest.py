@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import duckdb
+from pyspark.sql import functions as F
 
 from nextbasket.plans import preparation
+from nextbasket.sources import receipts
 from nextbasket.sources.storage import run_folder
 
 
@@ -28,3 +30,11 @@ def test_each_line_lands_exactly_once(spark, data_root):
         LEFT JOIN '{odd}/products.parquet' p USING (sku_id)""").fetchall())
     assert all(reasons[i] == r for i, r in bad.items())
     assert all(reasons[i] is None for i in clean_ids)
+
+
+def test_distinct_lines_leave_unrepeated_lines_in_place(spark):
+    lines = spark.range(0, 4000, numPartitions=4).selectExpr("id AS line_id", "id div 1000 AS part", "concat('LC', id) AS customer_key")
+    feed = lines.union(lines.where("line_id % 100 = 7")).union(lines.where("line_id = 7"))
+    rows = receipts.distinct_lines(feed).select("line_id", "part", "customer_key", F.spark_partition_id().alias("at")).collect()
+    assert sorted((r.line_id, r.part, r.customer_key) for r in rows) == [(i, i // 1000, f"LC{i}") for i in range(4000)]
+    assert all(len({r.at for r in rows if r.part == p and r.line_id % 100 != 7}) <= 2 for p in range(4))
