@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nextbasket.functions.hashing import seeded_hash_int, seeded_unit_hash
+from nextbasket.operators.encoding import BROADCAST_USERS
 from nextbasket.sources.storage import materialize
 
 HISTORY, TRUTH = "history", "truth"
-# Users whose statistics are broadcast; any other user has at most one row in so many.
+# Users whose statistics are broadcast when there are too many for all of them; any other user has at most one row in so many.
 BUSIEST_USERS = 1000
 
 
 def join_user_stats(tx: DataFrame, stats: DataFrame) -> DataFrame:
     """Rows of ``tx`` with the columns of ``stats (user_key, n_lines, ...)``; users without statistics go.
 
-    The rows of the ``BUSIEST_USERS`` users with the most lines are not shuffled.
+    Up to ``BROADCAST_USERS`` users, no row is shuffled; beyond that, those of
+    the ``BUSIEST_USERS`` users with the most lines are not.
     """
     stats = materialize(stats)
+    if stats.limit(BROADCAST_USERS + 1).count() <= BROADCAST_USERS:
+        return tx.join(F.broadcast(stats), "user_key")
     busiest = F.broadcast(stats.orderBy(F.col("n_lines").desc(), "user_key").limit(BUSIEST_USERS))
     others = tx.join(busiest.select("user_key"), "user_key", "left_anti")
     return tx.join(busiest, "user_key").unionByName(others.join(stats, "user_key"))

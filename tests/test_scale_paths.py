@@ -34,6 +34,17 @@ def test_splits_do_not_depend_on_who_is_broadcast(spark, sf001, monkeypatch):
     assert results[0] == results[1] and all(results[0])
 
 
+def test_splits_of_too_many_users_to_broadcast_match(spark, sf001, monkeypatch):
+    from nextbasket.operators import splits
+    tx = common.purchases(spark, sf001)
+    results = []
+    for users, busiest in ((500_000, 1000), (0, 1000), (0, 1)):
+        monkeypatch.setattr(splits, "BROADCAST_USERS", users)
+        monkeypatch.setattr(splits, "BUSIEST_USERS", busiest)
+        results.append([sorted(map(repr, df.collect())) for df in (splits.last_session_split(tx), splits.leave_k_out(tx, k=2))])
+    assert results[0] == results[1] == results[2] and all(results[0])
+
+
 def test_als_shuffle_join_path_matches_broadcast_path(spark, sf001, monkeypatch):
     from nextbasket.operators import factorization as mf
     from nextbasket.plans import factorization as mf_jobs
