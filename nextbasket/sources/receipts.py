@@ -14,6 +14,10 @@ them agree on which lines count:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +59,23 @@ def read_receipt_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECEIPT_LINE_SCHEMA).parquet(path)
 
 
+def repeated_numbers(lines: DataFrame) -> DataFrame:
+    """``(line_id)``: the line numbers that occur more than once.
+
+    Nearly all numbers differ, so counting them by key would fill large hash
+    tables for nothing. Each task sorts its share of the numbers instead,
+    which takes 8 bytes a line.
+    """
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [batch.column(0).to_numpy() for batch in batches]
+        if columns:
+            numbers = np.concatenate(columns)
+            numbers.sort()
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(numbers[1:][numbers[1:] == numbers[:-1]]))], ["line_id"])
+
+    return lines.where("line_id IS NOT NULL").select("line_id").repartition("line_id").mapInArrow(repeated, "line_id long")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Count each line_id once; repeats are exact copies of the whole row.
 
@@ -63,12 +84,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     space and are summed before they travel.
     """
     slot = F.pmod(F.xxhash64("line_id"), F.lit(SLOTS))
-    repeated = lines.groupBy("line_id").count().where("count > 1").select(slot.alias("_slot"))
+    repeated = repeated_numbers(lines).select(slot.alias("_slot"))
     marks = materialize(repeated.groupBy(F.expr("_slot div 64").alias("_word"))
                         .agg(F.expr("bit_or(shiftleft(1L, cast(_slot % 64 AS int)))").alias("_bits")))
     marked = lines.withColumn("_slot", slot).withColumn("_word", F.expr("_slot div 64")) \
         .join(F.broadcast(marks), "_word", "left") \
-        .withColumn("_may_repeat", F.expr("coalesce(getbit(_bits, cast(_slot % 64 AS int)) = 1, false)"))
+        .withColumn("_may_repeat", F.expr("line_id IS NULL OR coalesce(getbit(_bits, cast(_slot % 64 AS int)) = 1, false)"))
     once, others = (marked.where(which).select(lines.columns) for which in ("NOT _may_repeat", "_may_repeat"))
     return once.unionByName(others.dropDuplicates(["line_id"]))
 

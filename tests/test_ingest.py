@@ -38,3 +38,12 @@ def test_distinct_lines_leave_unrepeated_lines_in_place(spark):
     rows = receipts.distinct_lines(feed).select("line_id", "part", "customer_key", F.spark_partition_id().alias("at")).collect()
     assert sorted((r.line_id, r.part, r.customer_key) for r in rows) == [(i, i // 1000, f"LC{i}") for i in range(4000)]
     assert all(len({r.at for r in rows if r.part == p and r.line_id % 100 != 7}) <= 2 for p in range(4))
+
+
+def test_repeated_lines_are_found_without_a_table_of_all_line_numbers(spark):
+    lines = spark.range(0, 3000, numPartitions=3).selectExpr("nullif(id, 5) AS line_id")
+    feed = lines.union(lines.where("line_id % 700 = 0")).union(lines.where("line_id = 0 OR line_id IS NULL"))
+    found = receipts.repeated_numbers(feed)
+    assert sorted(r.line_id for r in found.collect()) == [0, 700, 1400, 2100, 2800]
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert receipts.distinct_lines(feed).count() == 3000
